@@ -24,10 +24,10 @@ class SchemaMismatch(ValueError):
     """An input file does not have the fixed schema of its table."""
 
 
-# Rows failing these predicates are quarantined, with the reason given.
-REJECT_RULES: dict[str, list[tuple[str, Column]]] = {
-    "ledger_regions": [("NULL_REGION", F.col("region").isNull())],
-    "revenue_codes": [("NULL_CODE_NAME", F.col("code_name").isNull())],
+# Rows whose named column is NULL are quarantined, with the reason given.
+REJECT_RULES: dict[str, list[tuple[str, str]]] = {
+    "ledger_regions": [("NULL_REGION", "region")],
+    "revenue_codes": [("NULL_CODE_NAME", "code_name")],
 }
 
 
@@ -40,8 +40,8 @@ def _same_fields(actual: T.StructType, expected: T.StructType) -> bool:
 def _reject_reason(name: str) -> Column:
     rules = REJECT_RULES.get(name, [])
     expr = F.lit(None).cast("string")
-    for reason, cond in reversed(rules):
-        expr = F.when(cond, F.lit(reason)).otherwise(expr)
+    for reason, column in reversed(rules):
+        expr = F.when(F.col(column).isNull(), F.lit(reason)).otherwise(expr)
     return expr
 
 
