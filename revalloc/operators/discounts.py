@@ -151,80 +151,108 @@ def _note(severity: str, kind: str, code_id, region, amount) -> Column:
     )
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda has no local variables)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _apply_one(opts: RunOptions):
-    """The fold step: apply discount ``d`` to the state (cells, trail, notes)."""
+    """The fold step: apply discount ``d`` to the state (cells, trail, notes).
+
+    Per-step values (the seeded cells, the base, whether the discount applies)
+    and per-cell values (target, skipped, change) are each computed once.
+    """
 
     def step(acc: Column, d: Column) -> Column:
-        cells0 = acc["cells"]
         is_adj = d["is_adjustment"]
         is_ds = d["revenue_type"] == F.lit("DS")
         amount = d["amount"]
         target_code = d["target_code_id"]
 
-        seed = F.array(_cell(target_code, F.lit(opts.seed_region), F.lit(0), F.lit(0), F.lit(0)))
-        need_seed = is_adj & target_code.isNotNull() & ~F.exists(
-            cells0, lambda c: c["code_id"] == target_code)
-        cells1 = F.when(need_seed, F.concat(cells0, seed)).otherwise(cells0)
-
-        def is_target(c):
-            return F.array_contains(d["charges"], c["code_id"])
-
         def balance(c):
             return F.when(is_ds, c["post_specific"]).otherwise(c["post_general"])
 
-        def skipped(c):
-            return ~is_adj & is_ds & ((c["post_specific"] < 0) | (c["post_general"] < 0))
-
-        targets = F.filter(cells1, is_target)
-        base = F.aggregate(
-            F.filter(targets, lambda c: (c["post_specific"] > 0) & (c["post_general"] > 0)),
-            F.lit(0).cast("long"), lambda s, c: s + balance(c))
-        needs_share = ~is_adj & F.exists(targets, lambda c: ~skipped(c))
-        zero_base = needs_share & (base == 0)
-        applied = (F.size(targets) > 0) & ~zero_base
-
-        def change(c):
-            return F.when(is_adj, amount).otherwise(share(balance(c), base, amount, opts.rounding))
-
-        def updated(c):
-            after = balance(c) + change(c)
-            return _cell(c["code_id"], c["region"], c["orig"],
-                         F.when(is_ds, after).otherwise(c["post_specific"]),
-                         F.when(is_ds, after).otherwise(c["post_general"] + change(c)))
-
-        cells2 = F.when(
-            applied,
-            F.transform(cells1, lambda c: F.when(is_target(c) & ~skipped(c), updated(c)).otherwise(c)),
-        ).otherwise(cells1)
-
-        hit = F.filter(targets, lambda c: ~skipped(c))
-        trail_add = F.transform(hit, lambda c: F.struct(
-            d["code_id"].cast("int").alias("discount_code_id"),
-            c["code_id"].cast("int").alias("charge_code_id"),
-            c["region"].alias("region"),
-            change(c).cast("long").alias("amount"),
-            d["revenue_type"].alias("revenue_type"),
-        ))
-        none = _empty(NOTE_TYPE)
-        notes_add = F.concat(
-            F.when(F.size(targets) == 0, F.array(_note(
-                "ERROR", "NO_DISCOUNT_TARGET", d["code_id"], F.lit(None), amount))).otherwise(none),
-            F.when((F.size(targets) > 0) & zero_base,
-                   F.array(_note("ERROR", "ZERO_DISCOUNT_BASE", d["code_id"], F.lit(None), amount)))
-            .otherwise(none),
-            F.when(applied, F.transform(F.filter(targets, skipped), lambda c: _note(
-                "WARNING", "SKIPPED_NEGATIVE", d["code_id"], c["region"], c["post_specific"])))
-            .otherwise(none),
-            F.when(applied, F.transform(
-                F.filter(hit, lambda c: balance(c) + change(c) < 0),
-                lambda c: _note("WARNING", "OVER_DISCOUNT", d["code_id"], c["region"],
-                                balance(c) + change(c)))).otherwise(none),
-        )
-        return F.struct(
-            cells2.alias("cells"),
-            F.when(applied, F.concat(acc["trail"], trail_add)).otherwise(acc["trail"]).alias("trail"),
-            F.concat(acc["notes"], notes_add).alias("notes"),
-        )
+        cells0 = acc["cells"]
+        seed = F.array(_cell(target_code, F.lit(opts.seed_region), F.lit(0), F.lit(0), F.lit(0)))
+        need_seed = is_adj & target_code.isNotNull() & ~F.exists(
+            cells0, lambda c: c["code_id"] == target_code)
+        seeded = F.when(need_seed, F.concat(cells0, seed)).otherwise(cells0)
+
+        def marked_cells(cells1):
+            return F.transform(cells1, lambda c: F.struct(
+                c.alias("cell"),
+                F.array_contains(d["charges"], c["code_id"]).alias("target"),
+                (~is_adj & is_ds & ((c["post_specific"] < 0) | (c["post_general"] < 0))).alias("skip"),
+                (F.array_contains(d["charges"], c["code_id"])
+                 & (c["post_specific"] > 0) & (c["post_general"] > 0)).alias("in_base"),
+            ))
+
+        def with_base(m):
+            targets = F.filter(m, lambda x: x["target"])
+            return F.struct(
+                m.alias("marked"),
+                F.size(targets).alias("n_targets"),
+                F.aggregate(F.filter(m, lambda x: x["in_base"]), F.lit(0).cast("long"),
+                            lambda s, x: s + balance(x["cell"])).alias("base"),
+                (~is_adj & F.exists(targets, lambda x: ~x["skip"])).alias("needs_share"),
+            )
+
+        def finish(st):
+            marked, n_targets, base = st["marked"], st["n_targets"], st["base"]
+            zero_base = st["needs_share"] & (base == 0)
+            applied = (n_targets > 0) & ~zero_base
+
+            def change(c):
+                return F.when(is_adj, amount).otherwise(share(balance(c), base, amount, opts.rounding))
+
+            def with_change(ms):
+                return F.transform(ms, lambda x: F.struct(
+                    x["cell"].alias("cell"), x["target"].alias("target"), x["skip"].alias("skip"),
+                    F.when(x["target"] & ~x["skip"], change(x["cell"])).cast("long").alias("change"),
+                ))
+
+            def apply(ch):
+                def updated(x):
+                    c, delta = x["cell"], x["change"]
+                    after = balance(c) + delta
+                    return _cell(c["code_id"], c["region"], c["orig"],
+                                 F.when(is_ds, after).otherwise(c["post_specific"]),
+                                 F.when(is_ds, after).otherwise(c["post_general"] + delta))
+
+                hit = F.filter(ch, lambda x: x["target"] & ~x["skip"])
+                cells2 = F.transform(ch, lambda x: F.when(
+                    applied & x["target"] & ~x["skip"], updated(x)).otherwise(x["cell"]))
+                trail_add = F.transform(hit, lambda x: F.struct(
+                    d["code_id"].cast("int").alias("discount_code_id"),
+                    x["cell"]["code_id"].cast("int").alias("charge_code_id"),
+                    x["cell"]["region"].alias("region"),
+                    x["change"].alias("amount"),
+                    d["revenue_type"].alias("revenue_type"),
+                ))
+                none = _empty(NOTE_TYPE)
+                notes_add = F.concat(
+                    F.when(n_targets == 0, F.array(_note(
+                        "ERROR", "NO_DISCOUNT_TARGET", d["code_id"], F.lit(None), amount))).otherwise(none),
+                    F.when((n_targets > 0) & zero_base, F.array(_note(
+                        "ERROR", "ZERO_DISCOUNT_BASE", d["code_id"], F.lit(None), amount))).otherwise(none),
+                    F.when(applied, F.transform(
+                        F.filter(ch, lambda x: x["target"] & x["skip"]),
+                        lambda x: _note("WARNING", "SKIPPED_NEGATIVE", d["code_id"], x["cell"]["region"],
+                                        x["cell"]["post_specific"]))).otherwise(none),
+                    F.when(applied, F.transform(
+                        F.filter(hit, lambda x: balance(x["cell"]) + x["change"] < 0),
+                        lambda x: _note("WARNING", "OVER_DISCOUNT", d["code_id"], x["cell"]["region"],
+                                        balance(x["cell"]) + x["change"]))).otherwise(none),
+                )
+                return F.struct(
+                    cells2.alias("cells"),
+                    F.when(applied, F.concat(acc["trail"], trail_add)).otherwise(acc["trail"]).alias("trail"),
+                    F.concat(acc["notes"], notes_add).alias("notes"),
+                )
+
+            return _let(with_change(marked), apply)
+
+        return _let(_let(marked_cells(seeded), with_base), finish)
 
     return step
 

@@ -5,9 +5,10 @@ use. Only three scalars ever reach the driver: the new group id, the year and
 suffix marks of earlier batch numbers, and the adjustment setting.
 
 The heavy part is the join of bill lines with invoices and bills; it is shared
-by the code totals and the account-region totals. With ``materialize=True`` the
-two batch-grain results of that part are computed in one job and checkpointed,
-so writing the six outputs never rescans the bill lines.
+by the code totals and the account-region totals. With checkpoints on (the
+default), its batch-grain results are computed in one job and written to the
+shared folder, and so are a few later results that many others read, so no
+later step rescans the bill lines or re-plans the whole run.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ from revalloc.settings import RunOptions
 from revalloc.sources.billing import BillingTables
 from revalloc.sources.schemas import BATCH_KEY, OUTPUT_SCHEMAS
 
-_LINE_AGG_COLUMNS = [*BATCH_KEY, "part", "code_text", "source_region", "amount", "lines"]
-
-
 class Extraction:
     """All results of one run, as lazy DataFrames keyed by batch."""
 
@@ -74,7 +72,8 @@ class Extraction:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return B.discover_batches(self.tags)
+        return self._line_aggregates.filter(F.col("part") == "batch").select(
+            *BATCH_KEY, F.col("lines").alias("invoice_count"))
 
     @cached_property
     def numbered(self) -> DataFrame:
@@ -96,7 +95,11 @@ class Extraction:
 
     @cached_property
     def _line_aggregates(self) -> DataFrame:
-        """Code-text totals and account-region totals in one DataFrame (one job when materialized)."""
+        """Batches, code-text totals and account-region totals in one DataFrame.
+
+        One job computes all three from a single join of invoices with bills
+        and of bill lines with its result; the shuffles are shared.
+        """
         text = V.code_text_totals(self.code_lines).select(
             *BATCH_KEY, F.lit("code").alias("part"), "code_text",
             F.lit(None).cast("string").alias("source_region"), "amount", "lines")
@@ -104,7 +107,11 @@ class Extraction:
         regional = V.account_region_lines(self.code_lines, F.broadcast(texts), self.tables["accounts"]) \
             .select(*BATCH_KEY, F.lit("region").alias("part"), "code_text", "source_region", "amount",
                     F.lit(None).cast("long").alias("lines"))
-        return self.cut(text.unionByName(regional))
+        batches = B.discover_batches(self.tags).select(
+            *BATCH_KEY, F.lit("batch").alias("part"), F.lit(None).cast("string").alias("code_text"),
+            F.lit(None).cast("string").alias("source_region"), F.lit(None).cast("long").alias("amount"),
+            F.col("invoice_count").alias("lines"))
+        return self.cut(text.unionByName(regional).unionByName(batches))
 
     @cached_property
     def text_totals(self) -> DataFrame:
@@ -174,7 +181,7 @@ class Extraction:
 
     @cached_property
     def ledger_allocated(self) -> DataFrame:
-        return A.cells_from_postings(self.postings)
+        return self.cut(A.cells_from_postings(self.postings))
 
     # ------------------------------------------------------------ discounts
     @cached_property

@@ -35,10 +35,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it to the shared folder and read it back.
 
-    The checkpoint lives in the shared folder, so losing an executor afterwards
-    does not recompute the upstream scans and shuffles.
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    only once (an RDD checkpoint evaluates it a second time to write it), and
+    the re-read table gives the planner exact sizes for later joins. Losing an
+    executor afterwards does not recompute the upstream scans and shuffles.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
