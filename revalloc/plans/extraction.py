@@ -167,7 +167,7 @@ class Extraction:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return route_rules(self.batch_revenue)
+        return self.cut(route_rules(self.batch_revenue))
 
     # ------------------------------------------------------------ allocation
     @cached_property
