@@ -112,7 +112,9 @@ def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
     store.write_group("run_summary", run_summary(ext, outputs, headers, outputs["findings"]), group)
     publish(store, outputs, headers, group,
             snapshot=B.stamp_invoices(ext.invoices, opts, group))
-    return store.headers().filter(F.col("group_id") == group).select(*HEADER_COLUMNS)
+    # The headers as committed; a materialized copy, so a later rewrite of the
+    # group's partition (an invalidation) does not change what was returned.
+    return headers.select(*HEADER_COLUMNS)
 
 
 def publish(store: AuditStore, outputs: dict[str, DataFrame], headers: DataFrame, group: int,
@@ -151,7 +153,9 @@ def ledger_diff(store: AuditStore, old_group: int, new_group: int) -> DataFrame:
     key = [*BATCH_KEY, "code_id", "region"]
 
     def side(group: int, label: str) -> DataFrame:
-        ok = store.headers().filter((F.col("group_id") == group) & (F.col("status") == "SUCCESS")) \
+        # A group publishes ledger rows only for batches that succeeded when it ran,
+        # so its whole ledger partition is its successful ledger, even once invalidated.
+        ok = store.headers().filter(F.col("group_id") == group) \
             .select("group_id", "extraction_seq", *BATCH_KEY)
         return store.raw("ledger").join(ok, ["group_id", "extraction_seq"]) \
             .select(*key, F.col("post_general").alias(label))
@@ -180,7 +184,7 @@ def rerun_group(tables: BillingTables, target: str, group: int, opts: RunOptions
     store = AuditStore(tables.spark, target)
     run_extraction(tables, target, opts.with_(source_group=group, new_group=None))
     invalidate_stored_group(store, group)
-    return store.headers().select(*HEADER_COLUMNS)
+    return materialize(store.headers().select(*HEADER_COLUMNS))
 
 
 def current_ledger(store: AuditStore) -> DataFrame:
