@@ -217,15 +217,16 @@ def bill_code_lines(bill_lines: DataFrame, tags: DataFrame, opts: RunOptions) ->
     weighted by the invoice rows behind each key: ``in_amount`` / ``in_lines``
     for the code totals (invoice-type rows), ``any_amount`` / ``any_lines`` for
     the account-region totals (rows of any type). An amount is NULL only when
-    every line amount behind it is. Consumers aggregate further; within one
-    plan the shuffles below are shared between them.
+    every line amount behind it is. Invoices without a VAT date are kept here
+    (their lines belong to no batch); consumers drop them after aggregating,
+    so the invoice tags below stay identical to those the batch counts read.
     """
     per_bill = (
         regular_lines(bill_lines, opts)
         .groupBy(*BILL_KEY, "code_text")
         .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
     )
-    return per_bill.join(tags.filter(F.col("vat_date").isNotNull()), BILL_KEY).select(
+    return per_bill.join(tags, BILL_KEY).select(
         *BATCH_KEY, "account_num", "code_text",
         (F.col("amount") * F.col("in_rows")).alias("in_amount"),
         (F.col("lines") * F.col("in_rows")).alias("in_lines"),

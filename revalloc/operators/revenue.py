@@ -14,15 +14,6 @@ from revalloc.functions.regions import name_suffix
 from revalloc.sources.schemas import BATCH_KEY
 
 
-def code_text_totals(code_lines: DataFrame) -> DataFrame:
-    """Invoice-weighted line sums per batch and code text, before any code lookup."""
-    return (
-        code_lines.filter(F.col("in_lines") > 0)
-        .groupBy(*BATCH_KEY, "code_text")
-        .agg(F.sum("in_amount").alias("amount"), F.sum("in_lines").alias("lines"))
-    )
-
-
 def revenue_by_code(text_totals: DataFrame, revenue_codes: DataFrame) -> DataFrame:
     """Sum each batch's lines per revenue code, matching the code text numerically.
 
@@ -83,15 +74,15 @@ def account_region_texts(revenue_criteria: DataFrame) -> DataFrame:
     )
 
 
-def account_region_lines(code_lines: DataFrame, texts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Lines of criteria-3 code texts summed per batch, code text and account source region.
+def account_region_lines(account_sums: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Line sums of criteria-3 code texts per batch, code text and account source region.
 
-    Lines count once per invoice row of any type; accounts without an
-    attribute row drop out, and a NULL source region is its own group.
+    ``account_sums`` holds per batch, code text and account the sums of lines
+    counted once per invoice row of any type. Accounts without an attribute
+    row drop out, and a NULL source region is its own group.
     """
     return (
-        code_lines.filter(F.col("any_lines") > 0)
-        .join(texts, "code_text", "left_semi")
+        account_sums.filter(F.col("any_lines") > 0)
         .join(accounts.select("account_num", "source_region"), "account_num")
         .groupBy(*BATCH_KEY, "code_text", "source_region")
         .agg(F.sum("any_amount").alias("amount"))

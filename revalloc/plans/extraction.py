@@ -70,11 +70,6 @@ class Extraction:
     def tags(self) -> DataFrame:
         return B.invoice_tags(self.invoices, self.tables["bills"], self.small("companies"), self.opts)
 
-    @cached_property
-    def batches(self) -> DataFrame:
-        return self._line_aggregates.filter(F.col("part") == "batch").select(
-            *BATCH_KEY, F.col("lines").alias("invoice_count"))
-
     @cached_property
     def numbered(self) -> DataFrame:
         return B.number_batches(self.batches, self.opts, self.history)
@@ -94,34 +89,61 @@ class Extraction:
         return B.bill_code_lines(self.tables["bill_lines"], self.tags, self.opts)
 
     @cached_property
-    def _line_aggregates(self) -> DataFrame:
-        """Batches, code-text totals and account-region totals in one DataFrame.
+    def dated_code_lines(self) -> DataFrame:
+        """Line sums of batches: lines of invoices without a VAT date belong to no batch."""
+        return self.code_lines.filter(F.col("vat_date").isNotNull())
 
-        One job computes all three from a single join of invoices with bills
-        and of bill lines with its result; the shuffles are shared.
+    @cached_property
+    def _line_aggregates(self) -> DataFrame:
+        """Batch counts and line sums from one pass over invoices, bills and bill lines.
+
+        The lines, joined with the invoice tags, are summed in one aggregate per
+        batch and code text, split by account only for the code texts the
+        account-region totals need. Batch counts come from the same invoice
+        tags, with the same aggregate, so the invoice-bill join and its shuffle
+        are computed once and reused. The result is batch-grain and is written
+        to the shared folder.
         """
-        text = V.code_text_totals(self.code_lines).select(
-            *BATCH_KEY, F.lit("code").alias("part"), "code_text",
-            F.lit(None).cast("string").alias("source_region"), "amount", "lines")
-        texts = V.account_region_texts(self.small("revenue_criteria"))
-        regional = V.account_region_lines(self.code_lines, F.broadcast(texts), self.tables["accounts"]) \
-            .select(*BATCH_KEY, F.lit("region").alias("part"), "code_text", "source_region", "amount",
-                    F.lit(None).cast("long").alias("lines"))
-        batches = B.discover_batches(self.tags).select(
-            *BATCH_KEY, F.lit("batch").alias("part"), F.lit(None).cast("string").alias("code_text"),
-            F.lit(None).cast("string").alias("source_region"), F.lit(None).cast("long").alias("amount"),
-            F.col("invoice_count").alias("lines"))
-        return self.cut(text.unionByName(regional).unionByName(batches))
+        texts = V.account_region_texts(self.small("revenue_criteria")).withColumn("_regional", F.lit(True))
+        lines = self.code_lines.join(F.broadcast(texts), "code_text", "left")
+        sums = lines.groupBy(
+            *BATCH_KEY, "code_text",
+            F.when(F.col("_regional"), F.col("account_num")).alias("account_num"),
+        ).agg(*[F.sum(c).alias(c) for c in ("in_amount", "in_lines", "any_amount", "any_lines")])
+        batches = self.tags.groupBy(*BATCH_KEY).agg(
+            F.sum(F.when(F.col("vat_date").isNotNull(), F.col("in_rows")).otherwise(0)).alias("in_lines"),
+            F.sum("any_rows").alias("any_lines"),
+            F.max("in_rows").alias("_max_in"),
+        ).filter(F.col("_max_in") > 0)
+        both = sums.select(F.lit("lines").alias("part"), *sums.columns).unionByName(
+            batches.select(F.lit("batch").alias("part"), *BATCH_KEY,
+                           F.lit(None).cast("string").alias("code_text"),
+                           F.lit(None).cast("string").alias("account_num"),
+                           F.lit(None).cast("long").alias("in_amount"), "in_lines",
+                           F.lit(None).cast("long").alias("any_amount"), "any_lines"))
+        return self.cut(both)
+
+    @cached_property
+    def batches(self) -> DataFrame:
+        return self._line_aggregates.filter(F.col("part") == "batch").select(
+            *BATCH_KEY, F.col("in_lines").cast("long").alias("invoice_count"))
+
+    @cached_property
+    def _dated_lines(self) -> DataFrame:
+        return self._line_aggregates.filter((F.col("part") == "lines") & F.col("vat_date").isNotNull())
 
     @cached_property
     def text_totals(self) -> DataFrame:
-        return self._line_aggregates.filter(F.col("part") == "code") \
-            .select(*BATCH_KEY, "code_text", "amount", "lines")
+        return (
+            self._dated_lines.groupBy(*BATCH_KEY, "code_text")
+            .agg(F.sum("in_amount").alias("amount"), F.sum("in_lines").alias("lines"))
+            .filter(F.col("lines") > 0)
+        )
 
     @cached_property
     def regional_lines(self) -> DataFrame:
-        return self._line_aggregates.filter(F.col("part") == "region") \
-            .select(*BATCH_KEY, "code_text", "source_region", "amount")
+        return V.account_region_lines(
+            self._dated_lines.filter(F.col("account_num").isNotNull()), self.tables["accounts"])
 
     # ------------------------------------------------------------ revenue
     @cached_property

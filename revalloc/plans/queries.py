@@ -299,7 +299,7 @@ def line_amount_quantiles(spark, source):
 
 
 def top_accounts_per_batch(spark, source):
-    return Rp.top_accounts_per_batch(extraction(spark, source).code_lines)
+    return Rp.top_accounts_per_batch(extraction(spark, source).dated_code_lines)
 
 
 def period_close_status(spark, source):
@@ -328,7 +328,7 @@ def code_text_profile(spark, source):
 
 def unmapped_accounts(spark, source):
     x = extraction(spark, source)
-    return Rp.unmapped_accounts(x.code_lines, x.tables["accounts"], x.small("region_map"))
+    return Rp.unmapped_accounts(x.dated_code_lines, x.tables["accounts"], x.small("region_map"))
 
 
 def late_invoices(spark, source):
