@@ -71,7 +71,7 @@ class AuditStore:
         groups = self.committed_groups()
         if df is None or groups is None:
             return None
-        return df.join(F.broadcast(groups), "group_id", "left_semi").select(*df.columns)
+        return df.join(groups, "group_id", "left_semi").select(*df.columns)
 
     def current_invoices(self, source_invoices: DataFrame) -> DataFrame:
         """The invoice snapshot of the highest committed group, else the source invoices."""
