@@ -154,10 +154,18 @@ class Extraction:
     def control_totals(self) -> DataFrame:
         return V.batch_control_total(self.batches, self.code_totals)
 
+    @cached_property
+    def _classified(self) -> DataFrame:
+        """Classified codes with their rule and step, written once for everything after."""
+        classified = V.classify_revenue(
+            self.code_totals, F.broadcast(V.rule_per_code(self.small("revenue_criteria"))))
+        steps = route_rules(classified).select(*BATCH_KEY, "code_id", "rule", "step")
+        return self.cut(classified.join(steps, [*BATCH_KEY, "code_id"], "left"))
+
     @cached_property
     def batch_revenue(self) -> DataFrame:
-        return self.cut(V.classify_revenue(
-            self.code_totals, F.broadcast(V.rule_per_code(self.small("revenue_criteria")))))
+        return self._classified.select(
+            *BATCH_KEY, "code_id", "code_name", "amount", "criteria", "in_ratio", "revenue_type")
 
     @cached_property
     def region_ratio(self) -> DataFrame:
@@ -189,7 +197,7 @@ class Extraction:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return self.cut(route_rules(self.batch_revenue))
+        return self._classified.filter(F.col("criteria").isNotNull())
 
     # ------------------------------------------------------------ allocation
     @cached_property
