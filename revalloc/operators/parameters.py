@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revalloc.settings import RunOptions
+from revalloc.settings import RunOptions, run_instant
 
 
 def effective_parameters(run_variables: DataFrame, opts: RunOptions) -> DataFrame:
@@ -15,7 +15,7 @@ def effective_parameters(run_variables: DataFrame, opts: RunOptions) -> DataFram
     >= run_ts (both ends inclusive). Of several, the latest effective_ts wins,
     then the smallest int_value, then the smallest str_value.
     """
-    ts = F.lit(opts.run_ts).cast("timestamp_ntz")
+    ts = run_instant(opts)
     live = run_variables.filter(
         (F.col("module") == opts.module)
         & (F.col("effective_ts") <= ts)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from revalloc.functions.codes import numeric_code, text_class
 from revalloc.operators.batching import BILL_KEY, regular_lines
-from revalloc.operators.parameters import effective_parameters
 from revalloc.operators.routing import rule_of, UNKNOWN_RULE
-from revalloc.settings import RunOptions
+from revalloc.settings import RunOptions, run_instant
 from revalloc.sources.schemas import BATCH_KEY, HEADER_COLUMNS
 
 # Slices per batch for the two-stage top-k: each slice is ranked on its own.
@@ -236,7 +235,7 @@ def rule_table_audit(companies: DataFrame, revenue_criteria: DataFrame, region_m
 
 def parameter_validity_audit(run_variables: DataFrame, opts: RunOptions) -> DataFrame:
     """Per (module, name): rows, rows in force at run_ts, the winning row, and overlaps."""
-    ts = F.lit(opts.run_ts).cast("timestamp_ntz")
+    ts = run_instant(opts)
     live = (F.col("effective_ts") <= ts) & (F.col("expired_ts").isNull() | (F.col("expired_ts") >= ts))
     counts = run_variables.groupBy("module", "name").agg(
         F.count(F.lit(1)).alias("total_rows"), F.count_if(live).alias("effective_rows"))

@@ -54,3 +54,10 @@ class RunOptions:
 
 
 DEFAULT_OPTIONS = RunOptions()
+
+
+def run_instant(opts: RunOptions):
+    """The run instant as a TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    from pyspark.sql import functions as F
+
+    return F.lit(opts.run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
