@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from revalloc.plans.extraction import Extraction
 from revalloc.settings import RunOptions
