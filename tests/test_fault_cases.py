@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from revalloc.plans.extraction import Extraction
 from revalloc.settings import RunOptions
 
