@@ -1,12 +1,13 @@
 """Session-level helpers: the shared work folder and lineage cuts.
 
 Intermediate results and run outputs go to the folder the cluster names in
-``spark.checkpoint.dir``, which every executor can reach. Only when a session
-has none (a bare local session) is a private folder created and registered.
+``spark.checkpoint.dir``, which every executor can reach. Only a local session
+may go without one: a private folder is then created and registered.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,14 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def is_local(master: str) -> bool:
+    """Whether the executors run inside the driver's process and see its folders."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", master) is not None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registered with the context."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    root = configured or tempfile.mkdtemp(prefix="revalloc-")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not is_local(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors of the cluster share")
+        root = tempfile.mkdtemp(prefix="revalloc-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
