@@ -32,6 +32,8 @@ LENGTH = 400
 GRAM = 200
 # Bytes of text hashed at a time; longer texts are cut into overlapping strips.
 STRIP_BYTES = 1 << 20
+# Contexts of one anchor that meet as many others in a task, and contexts that a task sorts at a time.
+CELL_CONTEXTS, SLICE_CONTEXTS = 2000, 4000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -252,16 +254,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for text, places in zip(batch["text"], batch["places"], strict=True):
                 raw = text.encode()
-                rows += [(p["gram"], p["whole"], p["anchor"] - p["first"], raw[p["first"] : p["last"] + length]) for p in places]
-            yield pd.DataFrame(rows, columns=["gram", "whole", "before", "context"])
+                rows = [(p["gram"], p["whole"], p["anchor"] - p["first"], raw[p["first"] : p["last"] + length]) for p in places]
+                yield pd.DataFrame(rows, columns=["gram", "whole", "before", "context"])
 
     contexts = _with_texts(docs, wanted, "inner").select("text", "places").mapInPandas(
         cut_out, "gram long, whole long, before int, context binary")
     reach = (
-        sliced(contexts, "gram", "whole").select("slice", "cell", "gram", "whole", "before", "context")
+        sliced(contexts, "gram", "whole", CELL_CONTEXTS, SLICE_CONTEXTS).select("slice", "cell", "gram", "whole", "before", "context")
         .groupBy("slice").applyInPandas(lambda s: compare_contexts(s, length, gram), "gram long, whole long, left int, right int")
         .groupBy("gram", "whole").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     )
