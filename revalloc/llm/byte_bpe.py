@@ -59,13 +59,17 @@ class PairTable:
         return ranks.reshape(a.shape)
 
 
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The byte string of each rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
 class ByteBpe:
     """A vocabulary of byte strings by rank, as a .tiktoken file lists it."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in _tokens(rank_file).items()}
         get = self.ranks.get
         self.pairs = {
             (get(t[:i]), get(t[i:])): rank
@@ -185,7 +189,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     schema = encoded.select("doc_id", "ids").schema.add("decoded", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _coder(shared.value).tokens.__getitem__
+        token = _tokens(shared.value).__getitem__
         for whole in batches:
             for i in range(0, len(whole), 512):
                 batch = whole.slice(i, 512)
