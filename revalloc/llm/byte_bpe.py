@@ -80,8 +80,8 @@ class ByteBpe:
         self.texts = PieceTable(self.encode_pieces)
         self.split = regex.compile(SPLIT).findall
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of each piece."""
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, list[int]]:
+        """All pieces' ids in a row, and how many each has."""
         raw = [p.encode() for p in pieces]
         size = np.fromiter(map(len, raw), np.int64, len(raw))
         out = [None] * len(raw)
@@ -96,7 +96,7 @@ class ByteBpe:
             low = high
         for i in np.flatnonzero(size > LONGEST_ROW):
             out[i] = self._merge_long(raw[i])
-        return out
+        return np.concatenate(out), list(map(len, out))
 
     def _merge_rows(self, ids: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
         done = [None] * len(ids)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -20,10 +20,10 @@ class _Index(dict):
 
 
 class PieceTable:
-    """Encodes each distinct piece once; ``encode`` maps a list of pieces to their id arrays."""
+    """Encodes each distinct piece once; ``encode`` turns a list of pieces into all their ids and the number of each."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], kept: int = KEPT_PIECES):
+        self.encode, self.kept = encode, kept
         self._clear()
 
     def _clear(self):
@@ -33,15 +33,15 @@ class PieceTable:
     def __call__(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin and end."""
         texts = list(texts)
-        if len(self.index) > KEPT_PIECES:
+        if len(self.index) > self.kept:
             self._clear()
         count = np.fromiter(map(len, texts), np.int64, len(texts))
         known = len(self.index)
         piece = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64, count.sum())
         if len(self.index) > known:
-            new = self.encode(list(self.index)[known:])
-            self.ids = np.concatenate([self.ids, *new]).astype(np.int32)
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(x) for x in new])]
+            ids, counts = self.encode(list(islice(self.index, known, None)))
+            self.ids = np.r_[self.ids, np.asarray(ids, np.int32)]
+            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(counts)]
         length = self.starts[piece + 1] - self.starts[piece]
         before = np.r_[0, np.cumsum(length)]
         ids = self.ids[np.repeat(self.starts[piece] - before[:-1], length) + np.arange(before[-1])]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,17 @@ DICTIONARY_BYTES = 64 * 1024
 TRAINING_DOCUMENTS = 2000
 TRAINING_BYTES = 16 * 1024
 FILE_BYTES = 64 << 20
+KEPT_WORDS = 800_000
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
 
 
 class WordTokenizer:
@@ -43,25 +55,44 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.words = PieceTable(self._library_ids)
-        self.texts = PieceTable(self._word_ids)
+        self.tokenize = self.library.model.tokenize
+        self.texts = PieceTable(self._word_ids, KEPT_WORDS)
+
+    def _library_ids(self, word: str) -> list[int]:
+        return self.library.encode(word, add_special_tokens=False).ids
 
-    def _library_ids(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+    def _word_ids(self, words: list[bytes]) -> tuple[list[int], list[int]]:
+        """Ids of words as white space separates them.
 
-    def _word_ids(self, words: list[bytes]) -> list[np.ndarray]:
-        """Full stops and commas behind a letter are tokens of their own; without them fewer words differ."""
-        parts = []
+        Lower-case words of letters go to the vocabulary's model at once, as the steps
+        before it leave them whole. Full stops and commas behind them are tokens of their own.
+        """
+        ids, edges, marks = [], [0], {"": []}
         for raw in words:
             word = raw.decode()
             bare = word.rstrip(".,")
-            parts.append([bare, word[len(bare) :]] if len(bare) < len(word) and bare[-1:].isalpha() else [word])
-        ids, edges = self.words(parts)
-        return np.split(ids, edges[1:-1])
+            if bare.isalpha() and bare == bare.lower() and (bare.isascii() or is_normalized("NFC", bare)):
+                end = word[len(bare) :]
+                if end not in marks:
+                    marks[end] = self._library_ids(end)
+                ids += [t.id for t in self.tokenize(raw[: len(raw) - len(end)].decode("latin-1").translate(BYTE_LETTERS))]
+                ids += marks[end]
+            else:
+                ids += self._library_ids(word)
+            edges.append(len(ids))
+        return ids, np.diff(edges)
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and where each text's begin and end. The vocabulary ignores case."""
-        return self.texts((t or "").encode().lower().split() for t in texts)
+        """All ids in a row, and where each text's begin and end."""
+        return self.texts(_words((t or "").encode()) for t in texts)
+
+
+def _words(text: bytes) -> list[bytes]:
+    """What white space separates. The vocabulary ignores case, so fewer words differ in lower case.
+
+    With accents that follow their letters (U+0300 to U+036F) case matters to how they join.
+    """
+    return (text if b"\xcc" in text or b"\xcd" in text else text.lower()).split()
 
 
 @lru_cache(maxsize=2)
@@ -76,8 +107,9 @@ def _serialized(ids: np.ndarray, end_id: int) -> bytes:
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A dictionary for id arrays, from the documents with the smallest hashes of doc_id."""
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     texts = docs.select("doc_id", F.substring("text", 1, TRAINING_BYTES).alias("text"))
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toPandas()["text"]
+    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").limit(TRAINING_DOCUMENTS).toPandas()["text"]
     ids, edges = _tokenizer(definition)([t if isinstance(t, str) else None for t in sample])
     samples = [_serialized(ids[a:b], end_id)[:TRAINING_BYTES] for a, b in zip(edges, edges[1:], strict=False)]
     try:

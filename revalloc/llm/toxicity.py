@@ -77,7 +77,7 @@ class Reader:
     def __init__(self, evidence: dict[str, int]):
         get = evidence.get
         self.table = PieceTable(
-            lambda words: list(np.array([[max(get(f, 0) for f in forms(w.strip(EDGES)))] for w in words], np.int32))
+            lambda words: ([max(get(f, 0) for f in forms(w.strip(EDGES))) for w in words], np.ones(len(words), np.int64))
         )
 
     def __call__(self, texts: list[str]) -> Words:
