@@ -61,12 +61,18 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES, pro
     return codes.reshape(n, -1)
 
 
-def _first_shared(codes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest bucket that rows a and b share."""
-    x = codes[a].reshape(len(a), TABLES, PROBES)
-    y = codes[b].reshape(len(b), TABLES, PROBES)
-    shared = (x[..., None] == y[..., None, :]).any(-1)
-    return np.where(shared, x, np.iinfo(np.int64).max).reshape(len(a), -1).min(1)
+def _met_first(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) -> np.ndarray:
+    """Which of the pairs (a, b) that share ``bucket`` share none before it."""
+    codes = codes.reshape(len(codes), TABLES, PROBES)
+    own = int(np.argmax((codes[a[0]] == bucket).any(axis=1)))
+    left = np.arange(len(a))
+    for table in range(own + 1):
+        x, y = codes[a[left], table], codes[b[left], table]
+        shared = (x[:, :, None] == y[:, None, :]).any(axis=2)
+        if table == own:
+            shared &= x < bucket
+        left = left[~shared.any(axis=1)]
+    return left
 
 
 def _compare(slice_: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
@@ -90,10 +96,10 @@ def _compare(slice_: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
             a, b = np.nonzero((x[part] @ x[right].T) / (norm[part, None] * norm[right]) >= min_cosine)
             a, b = part[a], right[b]
             a, b = (a, b) if two_sided[start] else (a[a < b], b[a < b])
-            # A pair meets in several buckets; the smallest of them counts it.
+            # A pair may meet in several buckets; the first of them counts it.
             for j in range(0, len(a), 100_000):
                 p, q = a[j : j + 100_000], b[j : j + 100_000]
-                new = _first_shared(codes, p, q) == bucket[start]
+                new = _met_first(codes, p, q, bucket[start])
                 p, q = p[new], q[new]
                 links += np.bincount(rank[p], copies[q], len(ids)).astype(np.int64)
                 links += np.bincount(rank[q], copies[p], len(ids)).astype(np.int64)
