@@ -45,6 +45,22 @@ def stamp_invoices(invoices: DataFrame, opts: RunOptions, new_group: int) -> Dat
     return invoices.withColumn("group_id", F.when(taken, F.lit(new_group)).otherwise(g).cast("int"))
 
 
+def split_by_batch(
+    invoices: DataFrame, bills: DataFrame, companies: DataFrame, headers: DataFrame, opts: RunOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The source group's invoices of the headers' batches, and all other invoices."""
+    mark = F.lit(True).alias("_chosen")
+    names = companies.select("company_id", "company_name").join(headers.select("company_id").distinct(), "company_id")
+    keys = headers.select("company_id", "bill_class", F.col("vat_date").alias("_vat"), mark).distinct()
+    bills = bills.select(*BILL_KEY, bill_class(F.col("bill_type_id"), opts.bill_classes).alias("bill_class")).distinct()
+    tagged = invoices.join(names, "company_name", "left").join(bills, BILL_KEY, "left")
+    same = [tagged["company_id"] == keys["company_id"], tagged["bill_class"] == keys["bill_class"],
+            tagged["vat_date"].eqNullSafe(keys["_vat"])]
+    chosen = F.coalesce(F.col("_chosen") & (F.col("group_id") == opts.source_group), F.lit(False))
+    marked = tagged.join(keys, same, "left").withColumn("_in", chosen)
+    return tuple(marked.filter(f).select(*[tagged[c] for c in invoices.columns]) for f in (F.col("_in"), ~F.col("_in")))
+
+
 def next_group_id(invoices: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row: the highest group in use plus one, at least 1."""
     groups = invoices.select("group_id")

@@ -60,7 +60,7 @@ def top_accounts_per_batch(code_lines: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("amount").isNotNull())
     )
     order = [F.col("amount").desc(), F.col("account_num").asc()]
-    sliced = per_account.withColumn("_slice", F.abs(F.hash("account_num")) % TOP_K_SLICES)
+    sliced = per_account.withColumn("_slice", F.pmod(F.hash("account_num"), F.lit(TOP_K_SLICES)))
     local = sliced.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*BATCH_KEY, "_slice").orderBy(*order))
     ).filter(F.col("_r") <= k)

@@ -41,10 +41,12 @@ def batch_control_total(batches: DataFrame, code_totals: DataFrame) -> DataFrame
 
 
 def rule_per_code(revenue_criteria: DataFrame) -> DataFrame:
-    """One rule row per (company, code): smallest criteria, then type, then ratio flag."""
+    """One rule row per (company, code): smallest criteria, then type, then ratio flag; NULLs come last."""
+    order = [c for name in ("criteria", "revenue_type", "in_ratio")
+             for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
     return (
         revenue_criteria.groupBy("company_id", "code_id")
-        .agg(F.min(F.struct("criteria", "revenue_type", "in_ratio")).alias("r"))
+        .agg(F.min(F.struct(*order)).alias("r"))
         .select("company_id", "code_id", "r.criteria", "r.in_ratio", "r.revenue_type")
     )
 
@@ -74,18 +76,20 @@ def account_region_texts(revenue_criteria: DataFrame) -> DataFrame:
     )
 
 
-def account_region_lines(account_sums: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Line sums of criteria-3 code texts per batch, code text and account source region.
+LINE_SUMS = ("in_amount", "in_lines", "any_amount", "any_lines")
 
-    ``account_sums`` holds per batch, code text and account the sums of lines
-    counted once per invoice row of any type. Accounts without an attribute
-    row drop out, and a NULL source region is its own group.
+
+def by_source_region(account_sums: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Replace the account of line sums by its source region and sum again.
+
+    ``located`` tells sums of accounts with an attribute row (whose region may be
+    NULL) from those without one and from sums that were not split by account.
     """
+    regions = accounts.select("account_num", "source_region", F.lit(True).alias("_found"))
     return (
-        account_sums.filter(F.col("any_lines") > 0)
-        .join(accounts.select("account_num", "source_region"), "account_num")
-        .groupBy(*BATCH_KEY, "code_text", "source_region")
-        .agg(F.sum("any_amount").alias("amount"))
+        account_sums.join(regions, "account_num", "left")
+        .groupBy(*BATCH_KEY, "code_text", "source_region", F.coalesce("_found", F.lit(False)).alias("located"))
+        .agg(*[F.sum(c).alias(c) for c in LINE_SUMS])
     )
 
 

@@ -94,43 +94,24 @@ class Extraction:
         return self.code_lines.filter(F.col("vat_date").isNotNull())
 
     @cached_property
-    def _line_aggregates(self) -> DataFrame:
-        """Batch counts and line sums from one pass over invoices, bills and bill lines.
-
-        The lines, joined with the invoice tags, are summed in one aggregate per
-        batch and code text, split by account only for the code texts the
-        account-region totals need. Batch counts come from the same invoice
-        tags, with the same aggregate, so the invoice-bill join and its shuffle
-        are computed once and reused. The result is batch-grain and is written
-        to the shared folder.
+    def _dated_lines(self) -> DataFrame:
+        """Line sums per batch, code text and account region, from one pass over the bill lines.
+
+        Only code texts that the account-region totals need are split by account, and
+        accounts give way to their regions before the result is written. Its size
+        follows batches, codes and regions, not the number of accounts.
         """
         texts = V.account_region_texts(self.small("revenue_criteria")).withColumn("_regional", F.lit(True))
-        lines = self.code_lines.join(F.broadcast(texts), "code_text", "left")
+        lines = self.dated_code_lines.join(texts, "code_text", "left")
         sums = lines.groupBy(
             *BATCH_KEY, "code_text",
             F.when(F.col("_regional"), F.col("account_num")).alias("account_num"),
-        ).agg(*[F.sum(c).alias(c) for c in ("in_amount", "in_lines", "any_amount", "any_lines")])
-        batches = self.tags.groupBy(*BATCH_KEY).agg(
-            F.sum(F.when(F.col("vat_date").isNotNull(), F.col("in_rows")).otherwise(0)).alias("in_lines"),
-            F.sum("any_rows").alias("any_lines"),
-            F.max("in_rows").alias("_max_in"),
-        ).filter(F.col("_max_in") > 0)
-        both = sums.select(F.lit("lines").alias("part"), *sums.columns).unionByName(
-            batches.select(F.lit("batch").alias("part"), *BATCH_KEY,
-                           F.lit(None).cast("string").alias("code_text"),
-                           F.lit(None).cast("string").alias("account_num"),
-                           F.lit(None).cast("long").alias("in_amount"), "in_lines",
-                           F.lit(None).cast("long").alias("any_amount"), "any_lines"))
-        return self.cut(both)
+        ).agg(*[F.sum(c).alias(c) for c in V.LINE_SUMS])
+        return self.cut(V.by_source_region(sums, self.tables["accounts"]))
 
     @cached_property
     def batches(self) -> DataFrame:
-        return self._line_aggregates.filter(F.col("part") == "batch").select(
-            *BATCH_KEY, F.col("in_lines").cast("long").alias("invoice_count"))
-
-    @cached_property
-    def _dated_lines(self) -> DataFrame:
-        return self._line_aggregates.filter((F.col("part") == "lines") & F.col("vat_date").isNotNull())
+        return self.cut(B.discover_batches(self.tags))
 
     @cached_property
     def text_totals(self) -> DataFrame:
@@ -142,8 +123,8 @@ class Extraction:
 
     @cached_property
     def regional_lines(self) -> DataFrame:
-        return V.account_region_lines(
-            self._dated_lines.filter(F.col("account_num").isNotNull()), self.tables["accounts"])
+        return self._dated_lines.filter("located").select(
+            *BATCH_KEY, "code_text", "source_region", F.col("any_amount").alias("amount"))
 
     # ------------------------------------------------------------ revenue
     @cached_property
@@ -158,7 +139,7 @@ class Extraction:
     def _classified(self) -> DataFrame:
         """Classified codes with their rule and step, written once for everything after."""
         classified = V.classify_revenue(
-            self.code_totals, F.broadcast(V.rule_per_code(self.small("revenue_criteria"))))
+            self.code_totals, V.rule_per_code(self.small("revenue_criteria")))
         steps = route_rules(classified).select(*BATCH_KEY, "code_id", "rule", "step")
         return self.cut(classified.join(steps, [*BATCH_KEY, "code_id"], "left"))
 

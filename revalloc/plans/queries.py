@@ -320,6 +320,32 @@ def rerun_group(spark, source):
     return runs.rerun_group(tables, target, 105, OPTS)
 
 
+def rerun_failed_batches(spark, source):
+    """A run, then company 7's missing residual settings and region mapping, then its FAILED batches again."""
+    tables = tables_of(spark, source)
+    target = fresh_dir(spark, "failed")
+    group = runs.run_extraction(tables, target, OPTS).first()["group_id"]
+    since = dt.datetime(2025, 12, 1)
+    settings = spark.createDataFrame(
+        [("REVPOST", "RESIDUAL_CODE_7", 1101, None, since, None), ("REVPOST", "RESIDUAL_REGION_7", 1, None, since, None)],
+        tables["run_variables"].schema)
+    mapping = spark.createDataFrame([(7, "WEST-08", "04")], tables["region_map"].schema)
+    mended = tables.replace(run_variables=tables["run_variables"].unionByName(settings),
+                            region_map=tables["region_map"].unionByName(mapping))
+    return runs.rerun_failed_batches(mended, target, group, OPTS)
+
+
+def run_bill_cycles(spark, source):
+    """Three runs on one store: after a first delivery of invoices, after the rest, and with nothing new."""
+    tables = tables_of(spark, source)
+    target = fresh_dir(spark, "cycles")
+    first = (F.col("vat_date") <= dt.date(2025, 6, 30)) & (F.col("bill_seq") % 4 != 0)
+    delivered = tables.replace(invoices=tables["invoices"].filter(first))
+    for given, when in ((delivered, (2025, 7, 15)), (tables, (2026, 1, 15)), (tables, (2026, 2, 15))):
+        runs.run_extraction(given, target, OPTS.with_(run_ts=dt.datetime(*when)))
+    return AuditStore(spark, target).headers()
+
+
 def current_ledger(spark, source):
     """A run (new group), then a rerun of that group: readers see only the rerun's successful cells."""
     tables = tables_of(spark, source)

@@ -47,7 +47,7 @@ code_totals AS (
 rules AS (
   SELECT company_id, code_id, criteria, in_ratio, revenue_type FROM (
     SELECT *, row_number() OVER (PARTITION BY company_id, code_id
-             ORDER BY criteria NULLS FIRST, revenue_type NULLS FIRST, in_ratio NULLS FIRST) AS rn
+             ORDER BY criteria NULLS LAST, revenue_type NULLS LAST, in_ratio NULLS LAST) AS rn
     FROM revenue_criteria) WHERE rn = 1),
 batch_revenue AS (
   SELECT t.company_id, t.bill_class, t.vat_date, t.code_id, t.code_name, t.amount,

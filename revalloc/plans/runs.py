@@ -46,14 +46,17 @@ def plan_run(tables: BillingTables, store: AuditStore | None, opts: RunOptions,
              use_snapshot: bool = True) -> Extraction:
     """The extraction a run would perform against the store's current state.
 
-    With ``use_snapshot`` the invoices are the store's current snapshot (the
-    source invoices before the first run); without it, the given invoices.
+    With ``use_snapshot`` the invoices carry the groups that earlier runs gave them;
+    without it, they are taken as given. What an earlier attempt at the same new group
+    left behind does not count as history.
     """
     history = store.headers() if store is not None else None
     if history is not None:
+        if opts.new_group is not None:
+            history = history.filter(F.col("group_id") != opts.new_group)
         history = materialize(history)
         if use_snapshot:
-            tables = tables.replace(invoices=store.current_invoices(tables["invoices"]))
+            tables = tables.replace(invoices=store.current_invoices(tables["invoices"], but=opts.new_group))
     return Extraction(tables, opts, history=history, park=True)
 
 
@@ -97,11 +100,21 @@ def dry_run_extraction(tables: BillingTables, opts: RunOptions, store: AuditStor
 
 
 def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
-                   use_snapshot: bool = True) -> DataFrame:
-    """Run one incremental extraction into ``target``; returns the headers it committed."""
+                   use_snapshot: bool = True, supersedes: DataFrame | None = None,
+                   only: DataFrame | None = None) -> DataFrame:
+    """Run one incremental extraction into ``target``; returns the headers it committed.
+
+    ``supersedes`` holds earlier headers that those of this run replace. With ``only``
+    the run is limited to the batches of these headers.
+    """
     spark = tables.spark
     store = AuditStore(spark, target)
     ext = plan_run(tables, store, opts, use_snapshot)
+    others = None
+    if only is not None:
+        chosen, others = B.split_by_batch(ext.tables["invoices"], ext.tables["bills"], ext.tables["companies"], only, opts)
+        ext = Extraction(ext.tables.replace(invoices=chosen), opts.with_(new_group=ext.new_group),
+                         history=ext.history, park=True)
     headers = ext.headers
     if headers.isEmpty():
         return headers
@@ -110,15 +123,19 @@ def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
     outputs["findings"] = _closed_findings(ext, ext.history)
     store.write_group("quarantine", tables.rejected(), group)
     store.write_group("run_summary", run_summary(ext, outputs, headers, outputs["findings"]), group)
-    publish(store, outputs, headers, group,
-            snapshot=B.stamp_invoices(ext.invoices, opts, group))
+    if not use_snapshot:
+        # Only arrivals were given; the invoices of earlier runs belong to the snapshot too.
+        others = store.snapshot(but=group)
+    stamped = B.stamp_invoices(ext.invoices, opts, group)
+    publish(store, outputs, headers, group, supersedes=supersedes,
+            snapshot=stamped if others is None else stamped.unionByName(others))
     # The headers as committed; a materialized copy, so a later rewrite of the
     # group's partition (an invalidation) does not change what was returned.
     return headers.select(*HEADER_COLUMNS)
 
 
 def publish(store: AuditStore, outputs: dict[str, DataFrame], headers: DataFrame, group: int,
-            snapshot: DataFrame | None = None) -> None:
+            snapshot: DataFrame | None = None, supersedes: DataFrame | None = None) -> None:
     """Write one group's outputs: detail partitions, then the invoice snapshot, then the headers.
 
     Each write replaces that group's partition, so repeating it is harmless.
@@ -127,6 +144,8 @@ def publish(store: AuditStore, outputs: dict[str, DataFrame], headers: DataFrame
         store.write_group(name, outputs[name], group)
     if snapshot is not None:
         store.write_snapshot(snapshot, group)
+    if supersedes is not None:
+        store.write_group("superseded", supersedes.select(F.col("group_id").alias("old_group"), "extraction_seq"), group)
     store.write_group("batches", headers, group)
 
 
@@ -169,21 +188,26 @@ def ledger_diff(store: AuditStore, old_group: int, new_group: int) -> DataFrame:
         .alias("change"))
 
 
-def invalidate_stored_group(store: AuditStore, group: int) -> None:
-    """Rewrite the headers of ``group`` with status INVALID; its detail rows stay."""
+def rerun_group(tables: BillingTables, target: str, group: int, opts: RunOptions) -> DataFrame:
+    """Redo every batch of a past group under a new group, whose headers supersede the old ones.
+
+    Returns every header after the rerun. Without anything to redo nothing changes.
+    """
+    store = AuditStore(tables.spark, target)
     old = store.headers().filter(F.col("group_id") == group)
-    frozen = materialize(B.invalidate_group(old, group))
-    store.write_group("batches", frozen, group)
+    run_extraction(tables, target, opts.with_(source_group=group, new_group=None), supersedes=old)
+    return materialize(store.headers().select(*HEADER_COLUMNS))
 
 
-def rerun_group(tables: BillingTables, target: str, group: int, opts: RunOptions) -> DataFrame:
-    """Redo every batch of a past group under a new group, then invalidate the old headers.
+def rerun_failed_batches(tables: BillingTables, target: str, group: int, opts: RunOptions) -> DataFrame:
+    """Redo only the FAILED batches of a group under a new group; returns every header afterwards.
 
-    Returns every header after the rerun.
+    Successful batches keep their headers, their audit rows and their invoices.
     """
     store = AuditStore(tables.spark, target)
-    run_extraction(tables, target, opts.with_(source_group=group, new_group=None))
-    invalidate_stored_group(store, group)
+    failed = materialize(store.headers().filter((F.col("group_id") == group) & (F.col("status") == "FAILED")))
+    if not failed.isEmpty():
+        run_extraction(tables, target, opts.with_(source_group=group, new_group=None), supersedes=failed, only=failed)
     return materialize(store.headers().select(*HEADER_COLUMNS))
 
 

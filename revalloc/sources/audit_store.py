@@ -11,7 +11,9 @@ Layout under a target folder:
 
 Headers are written last and are the commit marker of a run: readers use only
 groups that have headers, and the current invoice snapshot is the one of the
-highest such group.
+highest such group. ``superseded/group_id=<g>/`` names the headers that rerun
+``g`` replaces; it takes effect with the headers of ``g``, so that readers never
+see both or neither.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 from pyspark.errors import AnalysisException
 
 from revalloc.sources.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
@@ -34,6 +37,27 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+SUPERSEDED_SCHEMA = T.StructType([
+    T.StructField("old_group", T.IntegerType()), T.StructField("extraction_seq", T.StringType()),
+    T.StructField("group_id", T.IntegerType()),
+])
+
+
+def carry_groups(invoices: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give invoices the groups of their stored rows.
+
+    Rows are the same if all columns but the group agree. Copies are matched one to
+    one, so a copy that arrives later is a new row and keeps the group it came with.
+    """
+    same = [c for c in INPUT_SCHEMAS["invoices"].names if c != "group_id"]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy(F.col("group_id").desc_nulls_last()))
+    new, old = invoices.withColumn("_copy", copy), stored.withColumn("_copy", copy)
+    match = [new[c].eqNullSafe(old[c]) for c in (*same, "_copy")]
+    group = F.when(old["_copy"].isNotNull(), old["group_id"]).otherwise(new["group_id"])
+    return new.join(old, match, "left").select(
+        *[(group if c == "group_id" else new[c]).alias(c) for c in INPUT_SCHEMAS["invoices"].names])
+
+
 class AuditStore:
     """Reader and writer of one target folder."""
 
@@ -59,10 +83,17 @@ class AuditStore:
         return self._read(table, schema)
 
     def headers(self) -> DataFrame | None:
-        return self.raw("batches")
+        """All headers; those that a committed rerun supersedes read as INVALID."""
+        stored, old = self.raw("batches"), self._read("superseded", SUPERSEDED_SCHEMA)
+        if stored is None or old is None:
+            return stored
+        old = old.join(self.committed_groups(), "group_id", "left_semi").select(
+            F.col("old_group").alias("group_id"), "extraction_seq", F.lit("INVALID").alias("_status")).distinct()
+        return stored.join(old, ["group_id", "extraction_seq"], "left") \
+            .withColumn("status", F.coalesce("_status", "status")).select(*stored.columns)
 
     def committed_groups(self) -> DataFrame | None:
-        h = self.headers()
+        h = self.raw("batches")
         return None if h is None else h.select("group_id").distinct()
 
     def published(self, table: str) -> DataFrame | None:
@@ -73,16 +104,23 @@ class AuditStore:
             return None
         return df.join(groups, "group_id", "left_semi").select(*df.columns)
 
-    def current_invoices(self, source_invoices: DataFrame) -> DataFrame:
-        """The invoice snapshot of the highest committed group, else the source invoices."""
+    def current_invoices(self, source_invoices: DataFrame, but: int | None = None) -> DataFrame:
+        """The source invoices with the groups that committed runs gave them; new ones keep their own."""
+        stored = self.snapshot(but)
+        return source_invoices if stored is None else carry_groups(source_invoices, stored)
+
+    def snapshot(self, but: int | None = None) -> DataFrame | None:
+        """The invoices as the highest committed group left them, group ``but`` not counting."""
         snaps = self._read("invoice_snapshots", SNAPSHOT_SCHEMA)
         groups = self.committed_groups()
         if snaps is None or groups is None:
-            return source_invoices
+            return None
+        if but is not None:
+            groups = groups.filter(F.col("group_id") != but)
         available = snaps.select(F.col("snapshot").alias("group_id")).distinct() \
             .join(groups, "group_id").agg(F.max("group_id").alias("g")).first()["g"]
         if available is None:
-            return source_invoices
+            return None
         return snaps.filter(F.col("snapshot") == available).select(*INPUT_SCHEMAS["invoices"].names)
 
     # ------------------------------------------------------------ writing

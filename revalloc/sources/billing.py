@@ -61,7 +61,8 @@ class BillingTables:
         """A copy with some inputs swapped, e.g. a new invoice snapshot."""
         kept = dict(self.kept)
         kept.update(tables)
-        return BillingTables(self.spark, self.raw, kept, dict(self._rule_rows))
+        counted = {n: rows for n, rows in self._rule_rows.items() if n not in tables}
+        return BillingTables(self.spark, self.raw, kept, counted)
 
     def small(self, name: str) -> DataFrame:
         """A rule table, broadcast when its row count is within the limit.

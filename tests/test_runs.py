@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from revalloc.plans import queries as Q
 from revalloc.plans import runs
-from revalloc.session import fresh_dir
-from revalloc.sources.audit_store import AuditStore
+from revalloc.operators.revenue import rule_per_code
+from revalloc.plans.extraction import Extraction
+from revalloc.session import fresh_dir, is_local
+from revalloc.sources.audit_store import AuditStore, carry_groups
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,54 @@ def test_restart_after_partial_write_has_no_duplicates(spark, source):
     got = store.raw("ledger").drop("group_id").collect()
     want = AuditStore(spark, clean_target).raw("ledger").drop("group_id").collect()
     assert sorted(got) == sorted(want)
+
+
+def test_each_cycle_takes_only_new_invoices(spark, source):
+    headers = Q.run_bill_cycles(spark, source)
+    counts = {r.group_id: r.n for r in headers.groupBy("group_id").agg(F.sum("invoice_count").alias("n")).collect()}
+    at_once = Q.discover_batches(spark, source).agg(F.sum("invoice_count")).first()[0]
+    assert set(counts) == {109, 110}  # the third run finds nothing new
+    assert sum(counts.values()) == at_once
+
+
+def test_a_later_copy_of_an_invoice_keeps_its_own_group(spark):
+    columns = "account_num string, bill_seq long, vat_date date, company_name string, invoice_type string, group_id int"
+    row = lambda group: ("A1", 1, None, "C", "IN", group)
+    stored = spark.createDataFrame([row(109), row(101)], columns)
+    source_rows = spark.createDataFrame([row(0), row(101), row(0)], columns)
+    assert sorted(r.group_id for r in carry_groups(source_rows, stored).collect()) == [0, 101, 109]
+
+
+def test_rerun_without_invoices_changes_nothing(spark, source):
+    target = fresh_dir(spark, "test-empty-rerun")
+    first = runs.run_extraction(Q.tables_of(spark, source), target, Q.OPTS)
+    tables = Q.tables_of(spark, source)
+    tables = tables.replace(companies=tables["companies"].limit(0))
+    after = runs.rerun_group(tables, target, 109, Q.OPTS)
+    assert sorted(after.collect(), key=str) == sorted(first.collect(), key=str)
+
+
+def test_only_failed_batches_are_redone(spark, source):
+    rows = Q.rerun_failed_batches(spark, source).collect()
+    key = lambda r: (r.company_id, r.bill_class, r.vat_date)
+    replaced = sorted((key(r) for r in rows if r.status == "INVALID"), key=str)
+    assert replaced and replaced == sorted((key(r) for r in rows if r.group_id == 110), key=str)
+    assert len({key(r) for r in rows}) == sum(r.status != "INVALID" for r in rows)
+
+
+def test_missing_rule_values_come_last(spark):
+    rules = spark.createDataFrame(
+        [(2, 3002, None, None, "RE"), (2, 3002, None, 4, None), (2, 3002, "Y", 4, "RE")],
+        "company_id int, code_id int, in_ratio string, criteria int, revenue_type string")
+    row = rule_per_code(rules).first()
+    assert (row.criteria, row.revenue_type, row.in_ratio) == (4, "RE", "Y")
+
+
+def test_batching_does_not_read_bill_lines(spark, source):
+    plan = Extraction(Q.tables_of(spark, source), Q.OPTS, checkpoints=False).batches._jdf.queryExecution().toString()
+    assert "invoices.parquet" in plan and "bill_lines.parquet" not in plan
+
+
+def test_only_local_sessions_go_without_a_shared_folder():
+    assert is_local("local") and is_local("local[4]")
+    assert not is_local("local-cluster[3,2,3000]") and not is_local("yarn") and not is_local("spark://host:7077")
