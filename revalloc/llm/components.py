@@ -31,7 +31,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both sides of its join are written tables, so that Spark can split a node with
     very many neighbours over several tasks.
     """
-    both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     downward = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now = materialize(downward.distinct())
     state = None
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         state = seen
-        around = both(now)
+        around = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = materialize(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
         large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = materialize(large.where("a != b").distinct())

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -137,6 +137,10 @@ def _closest(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def _each_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int = PARTS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found for each row of ``queries``.
 
@@ -171,15 +175,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, parts
     # Blocks of rows meet blocks of queries, so that a cell keeps its size whatever the input's.
     row_blocks = max(1, -(-stored.count() // (BLOCK_ROWS * router.weights.shape[1])))
     query_blocks = max(1, -(-asked.count() // BLOCK_ROWS))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     stored = (
         stored.withColumn("part", F.get("parts", F.lit(0)))
         .withColumn("row_block", F.pmod(F.xxhash64(F.lit("row"), F.get("vec_ids", F.lit(0))), F.lit(row_blocks)).cast("int"))
-        .withColumn("query_block", every(query_blocks))
+        .withColumn("query_block", _each_block(query_blocks))
     )
     asked = (
         asked.withColumn("query_block", F.pmod(F.xxhash64(F.lit("query"), "query_id"), F.lit(query_blocks)).cast("int"))
-        .withColumn("part", F.explode("parts")).withColumn("row_block", every(row_blocks))
+        .withColumn("part", F.explode("parts")).withColumn("row_block", _each_block(row_blocks))
     )
     cell = ["part", "row_block", "query_block"]
     found = (

@@ -22,12 +22,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _page_id(record_id: str) -> Column:
+    return F.split(record_id, ":")[2].cast("long")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC and read them back: each page's payload size, digest, and what it revisits."""
     found = warc.read_payloads(warc.write_archives(_table(spark, folder, "pages")))
-    page = lambda c: F.split(c, ":")[2].cast("long")
     return found.select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+        _page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page_id("refers_to").alias("refers_to")
     )
 
 

@@ -47,7 +47,7 @@ def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     starts = [0, *(ends[:-1] + 1).tolist()]
     digest = xxhash.xxh64_intdigest
     last = ends[min(words, len(found)) - 1 :].tolist()
-    return np.fromiter((digest(line[i:j], 42) for i, j in zip(starts, last)), np.uint64, len(last))  # noqa: B905
+    return np.fromiter((digest(line[i:j], 42) for i, j in zip(starts, last, strict=False)), np.uint64, len(last))
 
 
 def fingerprint(hashes: np.ndarray, step: int = 1 << 16) -> int:
@@ -132,8 +132,8 @@ def block_keys(bits: str, most: int = MAX_BITS, shared: int = SHARED_BLOCKS):
     """One bucket for every choice of ``shared`` out of ``most + shared`` blocks of the 64 bits."""
     edges = [round(i * 64 / (most + shared)) for i in range(most + shared + 1)]
     masks = [sum(1 << b for b in range(i, j)) for i, j in zip(edges, edges[1:], strict=False)]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    choices = [signed(sum(chosen)) for chosen in combinations(masks, shared)]
+    chosen = map(sum, combinations(masks, shared))
+    choices = [m - (1 << 64) if m >> 63 else m for m in chosen]
     return F.array(*(F.xxhash64(F.lit(i), F.col(bits).bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(choices)))
 
 

@@ -105,9 +105,14 @@ def marginals(field: np.ndarray, words: Words, total_only: bool = False) -> tupl
     left = left[:, order]
     right, ratio, log_value = np.linalg.inv(left), values[order[1]] / values[order[0]], np.log(values[order[0]])
     stays, fades = (np.outer(left[:, i], right[i]) for i in (0, 1))
+
     # n words without evidence, up to the factor exp(n log_value).
-    skip = lambda state, n: state @ stays + (ratio ** n.astype(float))[:, None] * (state @ fades)
-    back = lambda state, n: state @ stays.T + (ratio ** n.astype(float))[:, None] * (state @ fades.T)
+    def skip(state, n):
+        return state @ stays + (ratio ** n.astype(float))[:, None] * (state @ fades)
+
+    def back(state, n):
+        return state @ stays.T + (ratio ** n.astype(float))[:, None] * (state @ fades.T)
+
     emit = np.stack([np.ones(words.level.shape), weight[words.level]], axis=-1)
     real = words.level > 0
     state, log_all = np.tile([1.0, 0.0], (len(real), 1)), np.zeros(len(real))

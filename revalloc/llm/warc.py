@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.fs as pafs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -94,6 +94,12 @@ def _segments(row, segment_bytes: int, date: str) -> Iterator[bytes]:
         yield _record(fields | {"WARC-Segment-Number": n} | last, part)
 
 
+def _record_id(page: Column, digest: Column, copy: Column) -> Column:
+    return F.concat(
+        F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), F.substring(digest, 1, 12), F.lit(":"), copy.cast("string")
+    )
+
+
 def with_revisits(pages: DataFrame) -> DataFrame:
     """Per page: record_id, url, payload, its length and digest, and the record it revisits.
 
@@ -113,20 +119,17 @@ def with_revisits(pages: DataFrame) -> DataFrame:
         thin.where(F.col("n") >= REVISIT_BYTES).join(holders, "payload_digest").where("page_id < holder")
         .select("page_id", "payload_digest", "holder").distinct()
     )
-    record = lambda page, digest, copy: F.concat(
-        F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), F.substring(digest, 1, 12), F.lit(":"), copy.cast("string")
-    )
     copy = F.row_number().over(Window.partitionBy("page_id", "payload_digest").orderBy("url"))
     return (
         pages.select("page_id", "url", html.cast("binary").alias("payload"), F.sha1(html.cast("binary")).alias("payload_digest"))
         .join(revisits, ["page_id", "payload_digest"], "left")
         .select(
-            record(F.col("page_id"), F.col("payload_digest"), copy).alias("record_id"),
+            _record_id(F.col("page_id"), F.col("payload_digest"), copy).alias("record_id"),
             "url",
             F.when(F.col("holder").isNull(), F.col("payload")).alias("payload"),
             F.octet_length("payload").cast("long").alias("payload_bytes"),
             "payload_digest",
-            F.when(F.col("holder").isNotNull(), record(F.col("holder"), F.col("payload_digest"), F.lit(1))).alias("refers_to"),
+            F.when(F.col("holder").isNotNull(), _record_id(F.col("holder"), F.col("payload_digest"), F.lit(1))).alias("refers_to"),
         )
     )
 
@@ -185,12 +188,15 @@ def _parsed(stream) -> Iterator[tuple]:
         content = stream.read(length)
         if len(content) != length:
             raise ValueError("the archive ends within a record")
-        bare = lambda name: head[name].strip("<>") if name in head else None
+        record_id, refers_to, origin_id = (
+            head[name].strip("<>") if name in head else None
+            for name in ("warc-record-id", "warc-refers-to", "warc-segment-origin-id")
+        )
         digest = head.get("warc-payload-digest")
         yield (
-            bare("warc-record-id"), head["warc-type"], head.get("warc-target-uri"), bare("warc-refers-to"),
+            record_id, head["warc-type"], head.get("warc-target-uri"), refers_to,
             digest and base64.b32decode(digest.partition(":")[2]).hex(),
-            int(head.get("warc-segment-number", 0)), bare("warc-segment-origin-id") or bare("warc-record-id"),
+            int(head.get("warc-segment-number", 0)), origin_id or record_id,
             int(head["warc-segment-total-length"]) if "warc-segment-total-length" in head else None, content,
         )
 
