@@ -100,9 +100,10 @@ def test_each_cycle_takes_only_new_invoices(spark, source):
 
 def test_a_later_copy_of_an_invoice_keeps_its_own_group(spark):
     columns = "account_num string, bill_seq long, vat_date date, company_name string, invoice_type string, group_id int"
-    row = lambda group: ("A1", 1, None, "C", "IN", group)
-    stored = spark.createDataFrame([row(109), row(101)], columns)
-    source_rows = spark.createDataFrame([row(0), row(101), row(0)], columns)
+    stored, source_rows = (
+        spark.createDataFrame([("A1", 1, None, "C", "IN", group) for group in groups], columns)
+        for groups in ([109, 101], [0, 101, 0])
+    )
     assert sorted(r.group_id for r in carry_groups(source_rows, stored).collect()) == [0, 101, 109]
 
 
@@ -115,12 +116,15 @@ def test_rerun_without_invoices_changes_nothing(spark, source):
     assert sorted(after.collect(), key=str) == sorted(first.collect(), key=str)
 
 
+def batch_key(row):
+    return row.company_id, row.bill_class, row.vat_date
+
+
 def test_only_failed_batches_are_redone(spark, source):
     rows = Q.rerun_failed_batches(spark, source).collect()
-    key = lambda r: (r.company_id, r.bill_class, r.vat_date)
-    replaced = sorted((key(r) for r in rows if r.status == "INVALID"), key=str)
-    assert replaced and replaced == sorted((key(r) for r in rows if r.group_id == 110), key=str)
-    assert len({key(r) for r in rows}) == sum(r.status != "INVALID" for r in rows)
+    replaced = sorted((batch_key(r) for r in rows if r.status == "INVALID"), key=str)
+    assert replaced and replaced == sorted((batch_key(r) for r in rows if r.group_id == 110), key=str)
+    assert len({batch_key(r) for r in rows}) == sum(r.status != "INVALID" for r in rows)
 
 
 def test_missing_rule_values_come_last(spark):
