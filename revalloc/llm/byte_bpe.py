@@ -164,38 +164,45 @@ def _texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in batch[column].to_pylist()]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
+    coder = _coder(rank_file)
+    for whole in batches:
+        for i in range(0, len(whole), 512):
+            batch = whole.slice(i, 512)
+            ids, edges = coder.texts(map(coder.split, _texts(batch, "text")))
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
+    token = _tokens(rank_file).__getitem__
+    for whole in batches:
+        for i in range(0, len(whole), 512):
+            batch = whole.slice(i, 512)
+            lists = batch["ids"]
+            edges, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            decoded = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(edges, edges[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """(doc_id, ids array<int>): the ids of every whole text, without special tokens.
 
     A null or empty text has no ids. Each match of the split pattern is encoded by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
-        for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch = whole.slice(i, 512)
-                ids, edges = coder.texts(map(coder.split, _texts(batch, "text")))
-                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda b: _encoded(b, shared.value), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Adds ``decoded``, the bytes that the ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
     schema = encoded.select("doc_id", "ids").schema.add("decoded", "binary")
+    return encoded.select("doc_id", "ids").mapInArrow(lambda b: _decoded(b, shared.value), schema)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(shared.value).__getitem__
-        for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch = whole.slice(i, 512)
-                lists = batch["ids"]
-                edges, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-                decoded = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(edges, edges[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, schema)
+def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """(doc_id, ids, decoded): both steps in one Python worker a task, not in two that each hold the vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda b: _decoded(_encoded(b, shared.value), shared.value), "doc_id long, ids array<int>, decoded binary")

@@ -8,7 +8,7 @@ from itertools import chain, islice
 import numpy as np
 
 # Distinct pieces that a table keeps between batches.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 100_000
 
 
 class _Index(dict):

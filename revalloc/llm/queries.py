@@ -87,7 +87,7 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document the number of its ids, and SHA-256 of the ids in decimal and of the decoded bytes."""
     ranks = byte_bpe.read_ranks(rank_path)
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

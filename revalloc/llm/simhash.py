@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ MAX_BITS = 4
 SHARED_BLOCKS = 2
 FANOUT = 8
 # Pairs of a fingerprint and a node that a search holds at a time.
-FRONTIER = 2_000_000
+FRONTIER = 1 << 18
 _ONE = np.uint64(1)
 
 
@@ -63,12 +64,14 @@ def fingerprint(hashes: np.ndarray, step: int = 1 << 16) -> int:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint long) for every document; a null text counts as empty."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(shingle_hashes(t, words)) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found.view(np.int64)})
+            # One text at a time leaves the batch's Arrow buffers.
+            found = (fingerprint(shingle_hashes(t.as_py(), words)) for t in batch["text"])
+            bits = np.fromiter(found, np.uint64, len(batch)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits)], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:

@@ -32,6 +32,8 @@ FIELD_DOCUMENTS = 600
 # Log odds from which on a form is evidence, by level.
 LEVELS = (2.5, 3.5, 4.5)
 MIN_DOCUMENTS = 4
+# Texts times the characters of the longest one that are scored at a time.
+SCORED_CHARACTERS = 4_000_000
 # What str.split() takes for a word.
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-"
@@ -185,17 +187,33 @@ def fit_model(texts: list[str], toxic: np.ndarray) -> Model:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """At most FIT_DOCUMENTS texts of each class, those with the smallest hashes of doc_id."""
-    known = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARACTERS).join(
-        labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"
-    )
+    """At most FIT_DOCUMENTS texts of each class, those with the smallest hashes of doc_id.
+
+    Of several texts with one doc_id, the smallest counts.
+    """
+    short = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARACTERS)
+    known = short.select("doc_id").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = [known.where(F.col("toxic") == t).orderBy(*order).limit(FIT_DOCUMENTS) for t in (0, 1)]
-    rows = chosen[0].unionByName(chosen[1]).toPandas()
+    chosen = [known.where(F.col("toxic") == t).distinct().orderBy(*order).limit(FIT_DOCUMENTS) for t in (0, 1)]
+    # Only ids are sorted; the texts of the few chosen ones follow without a shuffle.
+    texts = short.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").groupBy("doc_id", "toxic")
+    rows = texts.agg(F.min("text").alias("text")).orderBy("toxic", *order).toPandas()
     rows = rows.sample(frac=1.0, random_state=0)
     return rows["text"].tolist(), rows["toxic"].to_numpy() == 1
 
 
+def _of_like_length(texts: list[str]) -> Iterator[list[int]]:
+    """Numbers of the texts from short to long, in parts, so that one long text doesn't widen the rows of all others."""
+    part = []
+    for i in sorted(range(len(texts)), key=lambda i: len(texts[i])):
+        if part and (len(part) + 1) * len(texts[i]) > SCORED_CHARACTERS:
+            yield part
+            part = []
+        part.append(i)
+    if part:
+        yield part
+
+
 class Scorer:
     """Scores lists of texts with a model."""
 
@@ -205,6 +223,14 @@ class Scorer:
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[dict[str, int]]]]:
         """Each text's score, and its toxic words as spans of characters."""
         texts = [t or "" for t in texts]
+        scores, spans = np.empty(len(texts)), [[] for _ in texts]
+        for rows in _of_like_length(texts):
+            scores[rows], found = self._score([texts[i] for i in rows])
+            for i, s in zip(rows, found, strict=True):
+                spans[i] = s
+        return scores, spans
+
+    def _score(self, texts: list[str]) -> tuple[np.ndarray, list[list[dict[str, int]]]]:
         words = self.read(texts)
         toxic, _ = marginals(self.model.field, words)
         spans = [[] for _ in texts]
