@@ -22,6 +22,8 @@ from revalloc.llm.pieces import PieceTable
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer pieces have too many rounds for a matrix; they merge one by one from a queue.
 LONGEST_ROW = 256
+# Distinct pieces that a task keeps between batches.
+KEPT_PIECES = 100_000
 NONE = np.int32(np.iinfo(np.int32).max)
 
 
@@ -77,7 +79,6 @@ class ByteBpe:
         }
         self.table = PairTable(self.pairs)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.texts = PieceTable(self.encode_pieces)
         self.split = regex.compile(SPLIT).findall
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, list[int]]:
@@ -166,10 +167,12 @@ def _texts(batch: pa.RecordBatch, column: str) -> list[str]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
     coder = _coder(rank_file)
+    # Goes with the task, so that a Python worker doesn't hold its pieces through later stages.
+    table = PieceTable(coder.encode_pieces, KEPT_PIECES)
     for whole in batches:
         for i in range(0, len(whole), 512):
             batch = whole.slice(i, 512)
-            ids, edges = coder.texts(map(coder.split, _texts(batch, "text")))
+            ids, edges = table(map(coder.split, _texts(batch, "text")))
             lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
 

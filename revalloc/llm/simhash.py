@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revalloc.llm.components import connected_components, local_roots
-from revalloc.llm.slices import sliced
+from revalloc.llm.slices import sliced, small_batches
 from revalloc.session import materialize
 
 SHINGLE_WORDS = 4
@@ -176,7 +176,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX
     reach, the document itself included. Equal fingerprints are compared once, so exact
     copies cost nothing beyond their own row. Null and empty texts share the fingerprint zero.
     """
-    prints = materialize(fingerprints(docs, words))
+    with small_batches(docs.sparkSession):
+        prints = materialize(fingerprints(docs, words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     members = connected_components(fingerprint_links(distinct.select("fingerprint"), most))
     component = F.coalesce("component", "fingerprint")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revalloc.session import materialize
@@ -12,6 +15,21 @@ SLICE_ROWS = 40_000
 SPLIT_ROWS = 8_192
 
 
+# Session setting: rows of a table that go to a Python worker at a time.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand whole texts to Python in small batches for the jobs that run within; the session's setting returns after."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def sliced(members: DataFrame, key: str, row_id: str, split_rows: int = SPLIT_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Keep rows that share ``key`` with others and add ``cell``, ``side`` and ``slice``.
 

@@ -34,6 +34,8 @@ LEVELS = (2.5, 3.5, 4.5)
 MIN_DOCUMENTS = 4
 # Texts times the characters of the longest one that are scored at a time.
 SCORED_CHARACTERS = 4_000_000
+# Distinct words that a task keeps between batches.
+KEPT_WORDS = 100_000
 # What str.split() takes for a word.
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|-"
@@ -79,7 +81,8 @@ class Reader:
     def __init__(self, evidence: dict[str, int]):
         get = evidence.get
         self.table = PieceTable(
-            lambda words: ([max(get(f, 0) for f in forms(w.strip(EDGES))) for w in words], np.ones(len(words), np.int64))
+            lambda words: ([max(get(f, 0) for f in forms(w.strip(EDGES))) for w in words], np.ones(len(words), np.int64)),
+            KEPT_WORDS,
         )
 
     def __call__(self, texts: list[str]) -> Words:
