@@ -10,12 +10,16 @@ Neighbouring passages that share an anchor form a stretch, so a text has few of
    hashes and a binary search give the common extension of two suffixes, so that a
    comparison in the merge sort takes logarithmically many steps. Every match found is
    compared byte by byte; should two hashes have collided, all is done again with others.
+
+Passages may also be counted in words, whatever their bytes. Their anchors are grams of
+words, and only where an anchor recurs is each passage around it compared by a digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import count
 
 import numpy as np
@@ -30,11 +34,17 @@ from revalloc.session import materialize
 
 LENGTH = 400
 GRAM = 200
+# The same for passages counted in words: 51 are the fewest that exceed 50.
+WORDS, GRAM_WORDS = 51, 20
 # Bytes of text hashed at a time; longer texts are cut into overlapping strips.
 STRIP_BYTES = 1 << 20
+# Passages of words hashed at a time.
+STRIP_WORDS = 100_000
 # Contexts of one anchor that meet as many others in a task, and contexts that a task sorts at a time.
 CELL_CONTEXTS, SLICE_CONTEXTS = 2000, 4000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+# Whether a character is white space; the last entry stands for all characters beyond.
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 @lru_cache(maxsize=2)
@@ -299,12 +309,6 @@ def merged(spans: list) -> list[tuple[int, int]]:
     return out
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without the characters that a cut went through."""
-    return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
-
-
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document: doc_id, n_bytes, removed (start, end) in order, and the bytes kept.
 
@@ -343,3 +347,96 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep
         + ([joined.schema["row"]] if keep else [])
     )
     return joined.mapInArrow(cut, schema)
+
+
+def word_edges(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends, in bytes of UTF-8. White space parts words."""
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    inside = ~_SPACE[np.minimum(chars, len(_SPACE) - 1)]
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    if not text.isascii():
+        width = 1 + (chars > 0x7F).astype(np.int64) + (chars > 0x7FF) + (chars > 0xFFFF)
+        edges = np.r_[0, np.cumsum(width)][edges]
+    return edges[::2], edges[1::2]
+
+
+def word_stretches(text: str, words: int, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches of passages that share an anchor: first passage, the one after the last, and the anchor's hash."""
+    starts, ends = word_edges(text)
+    raw = np.frombuffer(text.encode(), np.uint8)
+    for at in range(0, len(starts) - words + 1, STRIP_WORDS):
+        start, end = (x[at : at + STRIP_WORDS + words - 1] for x in (starts, ends))
+        hashes = Prefixes(raw[start[0] : end[-1]])
+        first = start[: len(start) - gram + 1]
+        grams = hashes(first - start[0], end[gram - 1 :] - first)
+        ranked = grams & ~np.uint64(0xFFFFFFFF) | np.arange(len(grams), dtype=np.uint64)
+        anchor = (_sliding_min(ranked, words - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+        yield at + new, at + np.r_[new[1:], len(anchor)], grams[anchor[new]].view(np.int64)
+
+
+def repeated_word_spans(docs: DataFrame, words: int = WORDS, gram: int = GRAM_WORDS) -> DataFrame:
+    """(doc_id, text_key, spans) for texts with passages of ``words`` words that recur; spans (start, end) of bytes overlap."""
+    doc_id = docs.select("doc_id").schema
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, *s) for i, text in enumerate(batch["text"].to_pylist()) for s in word_stretches(text, words, gram)]
+            if found:
+                of = pa.array(np.repeat([i for i, *_ in found], [len(first) for _, first, *_ in found]))
+                first, stop, key = (np.concatenate(x) for x in list(zip(*found, strict=True))[1:])
+                columns = [batch["doc_id"].take(of), batch["text_key"].take(of), pa.array(first, pa.int32()), pa.array(stop, pa.int32())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(key)], ["doc_id", "text_key", "first", "stop", "gram"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True)):
+                raw, (starts, ends) = text.encode(), word_edges(text)
+                passage = np.unique(np.concatenate([np.arange(p["first"], p["stop"]) for p in places]))
+                start, end = starts[passage], ends[passage + words - 1]
+                digests = [blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+                of = pa.array(np.full(len(passage), i))
+                columns = [batch["doc_id"].take(of), batch["text_key"].take(of), pa.array(start, pa.int32()), pa.array(end, pa.int32())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(digests, pa.binary())], ["doc_id", "text_key", "start", "end", "digest"])
+
+    def recurring(rows: DataFrame, key: str, *place: str) -> DataFrame:
+        """Per text the places whose key other rows have too."""
+        often = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+        return materialize(rows.join(often, key).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*place)).alias("places")))
+
+    with small_batches(docs.sparkSession):
+        fields = T.StructType.fromDDL("text_key long, first int, stop int, gram long").fields
+        found = materialize(docs.mapInArrow(find, T.StructType([*doc_id, *fields])))
+        fields = T.StructType.fromDDL("text_key long, start int, end int, digest binary").fields
+        around = _with_texts(docs, recurring(found, "gram", "first", "stop"), "inner").select("doc_id", "text_key", "text", "places")
+        passages = materialize(around.mapInArrow(digest, T.StructType([*doc_id, *fields])))
+    return recurring(passages, "digest", "start", "end").withColumnRenamed("places", "spans")
+
+
+@F.pandas_udf(T.StringType())
+def _without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts without some spans of their bytes; null where there are none."""
+
+    def cut(text: str | None, spans: list | None) -> str | None:
+        if text is None or spans is None:
+            return None
+        raw = text.encode()
+        edges = [0, *(x for s in merged(spans) for x in s), len(raw)]
+        return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+
+    return pd.Series([cut(*x) for x in zip(text, spans, strict=True)], dtype=object)
+
+
+def cut_repeated_wording(docs: DataFrame, words: int = WORDS, gram: int = GRAM_WORDS) -> DataFrame:
+    """All documents and columns, and ``kept``: the text without the passages of ``words`` words that occur again.
+
+    A passage runs from the start of a word to the end of another and recurs if the same
+    bytes, again as whole words, also start anywhere else, in the same document or another.
+    White space around it stays. Repeated rows are copies of each other. ``kept`` is null
+    where nothing recurs.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    spans = repeated_word_spans(keyed.where("text IS NOT NULL").select("doc_id", "text", "text_key"), words, gram)
+    # Only texts that change go to Python.
+    kept = _without_spans(F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans"))
+    return _with_texts(keyed, spans, "left").select(*docs.columns, kept.alias("kept"))

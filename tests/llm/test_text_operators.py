@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revalloc.llm import byte_bpe, mixing, numbering, queries, repeats, sharding, simhash, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string"
@@ -56,6 +58,33 @@ def test_repeats_of_a_hot_anchor_are_found_across_cells(docs, texts, monkeypatch
     assert {r.doc_id: r.kept for r in repeats.remove_repeats(docs).collect()} == whole
 
 
+def without_repeated_wording(texts, words=51):
+    """Every window of so many words compared with every other."""
+    places, count = [], {}
+    for t in texts:
+        edges = [m.span() for m in re.finditer(r"\S+", t or "")]
+        places.append([(a, b) for (a, _), (_, b) in zip(edges, edges[words - 1 :], strict=False)])
+        for a, b in places[-1]:
+            count[t[a:b]] = count.get(t[a:b], 0) + 1
+    gone = [{i for a, b in at if count[t[a:b]] > 1 for i in range(a, b)} for t, at in zip(texts, places, strict=True)]
+    return [t and "".join(c for i, c in enumerate(t) if i not in g) for t, g in zip(texts, gone, strict=True)]
+
+
+def test_passages_of_over_50_words_are_cut_however_short(spark, texts, monkeypatch):
+    letters, fifty = " ".join(RNG.choices("abcdefgh", k=51)), " ".join(RNG.choices(WORDS, k=50))
+    spaced = "\u00a0".join(RNG.choices(WORDS, k=60))
+    made_up = [*texts, letters, prose(80) + " " + letters + "\n" + prose(70), prose(9) + " " + fifty + " x", fifty + " y " + prose(9),
+               spaced + " é " + prose(20), prose(20) + " ß " + spaced, "na " * 52]
+    docs = spark.createDataFrame([(i, t, None, None, -1, None) for i, t in enumerate(made_up)], SCHEMA).repartition(3)
+    expected = without_repeated_wording(made_up)
+    assert expected[len(texts)] == "" and expected[len(texts) + 2] == made_up[len(texts) + 2]
+    for strip in (repeats.STRIP_WORDS, 70):
+        monkeypatch.setattr(repeats, "STRIP_WORDS", strip)
+        found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+        assert [found[i].text for i in range(len(made_up))] == expected
+    assert all(r.n_chars == (-1 if r.text == made_up[i] else len(r.text)) for i, r in found.items())
+
+
 def test_simhash_groups_equal_all_pairs_compared(docs, texts):
     prints = [simhash.fingerprint(simhash.shingle_hashes(t)) for t in texts]
     group = list(range(len(texts)))
@@ -145,7 +174,7 @@ def test_toxicity_on_held_out_documents(spark):
     assert found[200].score == found[201].score < 0.5
 
 
-@pytest.mark.parametrize("run", [repeats.remove_repeats, simhash.near_duplicates])
+@pytest.mark.parametrize("run", [repeats.remove_repeats, repeats.cut_repeated_wording, simhash.near_duplicates])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.limit(0)).count() == 0
 
