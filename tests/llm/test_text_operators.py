@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revalloc.llm import byte_bpe, mixing, numbering, queries, repeats, sharding, simhash, token_files, toxicity
+from revalloc.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string"
 RNG = random.Random(7)
@@ -182,3 +183,12 @@ def test_empty_tables_give_empty_results(docs, run):
 def test_digests_cover_whole_texts(docs, texts):
     rows = queries.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
     assert all(r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
+def test_tokens_keep_the_order_of_the_mix(spark, docs, texts):
+    plain = docs.drop("slot").union(docs.drop("slot").where("doc_id = 20"))
+    expected = sorted((r.position, r.row.doc_id) for r in mixing.mix_sources(plain).collect())
+    mixed = materialize(corpus_pipeline.interleave_sources(spark, plain, ""))
+    rows = corpus_pipeline.tokenize(spark, mixed.repartition(5), "").collect()
+    assert sorted((r.position, r.doc_id) for r in rows) == expected
+    assert all(r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
