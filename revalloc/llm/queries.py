@@ -108,9 +108,8 @@ def tokenized_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Interleave all documents by source, small sources more often than their share of rows."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source")
-    return mixing.mix_sources(docs).select("row.*", "slot", "position")
+    """Interleave all documents, whole, by source, small sources more often than their share of rows."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).select("row.*", "slot", "position")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

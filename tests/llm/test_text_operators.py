@@ -157,6 +157,13 @@ def test_mixing_keeps_every_document_once(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_come_whole(spark, docs, texts, tmp_path):
+    docs.drop("slot").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.mixed_documents(spark, str(tmp_path))
+    assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "position"]
+    assert {r.doc_id: r.text for r in rows.collect()} == dict(enumerate(texts))
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults among made-up prose.
     bad = ["blorgface", "snirkhead", "drabnitz"]
