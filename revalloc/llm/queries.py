@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revalloc.llm import byte_bpe, embedding_dedup, mixing, neighbours, numbering, repeats, sharding, simhash, token_files, toxicity, warc
+from revalloc.llm import byte_bpe, embedding_dedup, lexical, licenses, mixing, neighbours, numbering, repeats, sharding, simhash, token_files, toxicity, warc
 
 SHARDS = 8
 END_ID = 2
@@ -116,3 +116,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Look for licence wording in all documents: how often and where licences are named, and all labels found."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    named = F.filter("spans", lambda s: s["template"] < len(licenses.PHRASES))
+    starts = F.transform("named", lambda s: s["start"])
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        labels("named").alias("base_labels"), labels("spans").alias("labels"), "score",
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best by their words."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
