@@ -14,7 +14,7 @@ still count as often as the plain joins would count them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revalloc.functions.regions import bill_class
@@ -74,6 +74,17 @@ def next_group_id(invoices: DataFrame, headers: DataFrame | None = None) -> Data
 
 # ---------------------------------------------------------------- batching
 
+def grouped_class(group_id, bill_class_) -> Column:
+    """A bill class that also names the invoices' group, so that batches of several groups stay apart."""
+    return F.format_string("%010d/%s", group_id, bill_class_)
+
+
+def split_group(df: DataFrame) -> DataFrame:
+    """Turn a grouped ``bill_class`` back into ``group_id`` and ``bill_class``."""
+    parts = F.split("bill_class", "/", 2)
+    return df.withColumn("group_id", parts[0].cast("int")).withColumn("bill_class", parts[1])
+
+
 def classed_bills(bills: DataFrame, opts: RunOptions) -> DataFrame:
     """Bills of a covered type with their class, partitioned by bill key.
 
@@ -90,23 +101,27 @@ def classed_bills(bills: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def invoice_tags(
-    invoices: DataFrame, bills: DataFrame, companies: DataFrame, opts: RunOptions
+    invoices: DataFrame, bills: DataFrame, companies: DataFrame, opts: RunOptions, all_groups: bool = False
 ) -> DataFrame:
     """Per bill key and batch: how many invoice rows of the source group stand behind it.
 
     ``in_rows`` counts invoice-type rows times bill rows (an inner join of both,
     as the code totals and batch counts use); ``any_rows`` counts rows of any
     type once per bill key (the account-region totals semi-join the bills).
+    With ``all_groups`` every given invoice counts, whatever its group, and the
+    bill class is a :func:`grouped_class`.
     """
     inv = (
-        invoices.filter(F.col("group_id") == opts.source_group)
-        .select(*BILL_KEY, "vat_date", "company_name",
+        (invoices if all_groups else invoices.filter(F.col("group_id") == opts.source_group))
+        .select(*BILL_KEY, "vat_date", "company_name", "group_id",
                 (F.col("invoice_type") == opts.invoice_type).alias("is_in"))
         .join(companies.select("company_id", "company_name"), "company_name")
     )
+    tagged = inv.join(classed_bills(bills, opts), BILL_KEY)
+    if all_groups:
+        tagged = tagged.withColumn("bill_class", grouped_class("group_id", "bill_class"))
     return (
-        inv.join(classed_bills(bills, opts), BILL_KEY)
-        .groupBy(*BILL_KEY, "company_id", "vat_date", "bill_class")
+        tagged.groupBy(*BILL_KEY, "company_id", "vat_date", "bill_class")
         .agg(
             F.sum(F.when(F.col("is_in"), F.col("bill_rows")).otherwise(0)).alias("in_rows"),
             F.count(F.lit(1)).alias("any_rows"),
@@ -142,10 +157,11 @@ def history_marks(headers: DataFrame | None) -> tuple[int | None, int]:
     return row["y"], (row["m"] or 0)
 
 
-def number_batches(keys: DataFrame, opts: RunOptions, history: DataFrame | None = None) -> DataFrame:
+def number_batches(keys: DataFrame, opts: RunOptions, history: DataFrame | None = None,
+                   first: tuple[Column, ...] = ()) -> DataFrame:
     """Give each batch its number YY-NNNNNNN, continuing from earlier runs.
 
-    Rank n runs over company, bill class and VAT date (NULL last). With Y the
+    Rank n runs over ``first``, company, bill class and VAT date (NULL last). With Y the
     highest earlier year and M the highest earlier suffix: the suffix is M + n
     in the same year; in a new year (or without history) it is 1 for n = 1 and
     max(M, 1) + n - 1 after that. A history from a later year is refused. The
@@ -156,7 +172,7 @@ def number_batches(keys: DataFrame, opts: RunOptions, history: DataFrame | None
     if y is not None and y > yy:
         raise ValueError(f"earlier batch numbers are from year {y:02d}, after the run year {yy:02d}")
     n = F.row_number().over(
-        Window.orderBy(F.col("company_id").asc(), F.col("bill_class").asc(),
+        Window.orderBy(*first, F.col("company_id").asc(), F.col("bill_class").asc(),
                        F.col("vat_date").asc_nulls_last())
     )
     if y == yy:
@@ -166,10 +182,10 @@ def number_batches(keys: DataFrame, opts: RunOptions, history: DataFrame | None
     return keys.withColumn("extraction_seq", F.format_string("%02d-%07d", F.lit(yy), suffix))
 
 
-def open_batches(numbered: DataFrame, new_group: int, earlier: DataFrame | None = None) -> DataFrame:
+def open_batches(numbered: DataFrame, new_group: int | Column, earlier: DataFrame | None = None) -> DataFrame:
     """Pending headers for the numbered batches, beside any earlier headers."""
     fresh = numbered.select(
-        F.lit(new_group).cast("int").alias("group_id"),
+        (new_group if isinstance(new_group, Column) else F.lit(new_group)).cast("int").alias("group_id"),
         "extraction_seq", "company_id", "vat_date", "bill_class", "invoice_count",
         F.lit(None).cast("date").alias("extraction_date"),
         F.lit(None).cast("long").alias("total_amount"),

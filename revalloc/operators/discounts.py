@@ -291,11 +291,9 @@ def fold_discounts(ledger: DataFrame, discounts: DataFrame, opts: RunOptions, ke
     return new_ledger, trail, notes
 
 
-def first_spread(discounts: DataFrame, revenue_type: str, skip_adjustment: bool) -> DataFrame:
-    """The first spread discount of the given type per batch, by step."""
-    d = discounts.filter(F.col("revenue_type") == revenue_type)
-    if skip_adjustment:
-        d = d.filter(~F.col("is_adjustment"))
+def first_spread(discounts: DataFrame, revenue_type: str) -> DataFrame:
+    """The first spread discount of the given type per batch by step, the adjustment discount excepted."""
+    d = discounts.filter((F.col("revenue_type") == revenue_type) & ~F.col("is_adjustment"))
     w = Window.partitionBy(*BATCH_KEY).orderBy("step")
     return (
         d.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")

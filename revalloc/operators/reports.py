@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revalloc.functions.codes import numeric_code, text_class
+from revalloc.functions.regions import bill_class
 from revalloc.operators.batching import BILL_KEY, regular_lines
 from revalloc.operators.routing import rule_of, UNKNOWN_RULE
 from revalloc.settings import RunOptions, run_instant
@@ -309,3 +310,76 @@ def discount_effectiveness(headers: DataFrame, batch_revenue: DataFrame, trail:
     return j.select("extraction_seq", "code_id", "revenue_type", F.col("amount").alias("billed"),
                     a.alias("applied"), (F.col("amount") - a).alias("gap"),
                     F.coalesce(F.col("trail_rows"), F.lit(0)).cast("long").alias("trail_rows"))
+
+
+def invoice_register(invoices: DataFrame, headers: DataFrame, bills: DataFrame, companies: DataFrame,
+                     opts: RunOptions) -> DataFrame:
+    """Every invoice row with the number and status of the header that counts it, NULL where none does.
+
+    Repeated rows are kept. If companies share a name, an invoice has one row per header that counts it.
+    """
+    counting = headers.join(companies.select("company_id", "company_name"), "company_id").select(
+        F.col("group_id").alias("_group"), F.col("company_name").alias("_name"), F.col("bill_class").alias("_class"),
+        F.col("vat_date").alias("_vat"), "extraction_seq", "status")
+    classed = bills.select(*BILL_KEY, bill_class(F.col("bill_type_id"), opts.bill_classes).alias("bill_class")) \
+        .filter(F.col("bill_class").isNotNull()).distinct()
+    rows = invoices.join(classed, BILL_KEY, "left")
+    same = [rows["group_id"] == F.col("_group"), rows["company_name"] == F.col("_name"), rows["bill_class"] == F.col("_class"),
+            rows["vat_date"].eqNullSafe(F.col("_vat")), rows["invoice_type"] == opts.invoice_type]
+    return rows.join(counting, same, "left").select(*invoices.columns, "extraction_seq", "status")
+
+
+def region_ratio_drift(region_ratio: DataFrame) -> DataFrame:
+    """How each region's share of a batch's pro-rata weights differs from its share one batch earlier.
+
+    The earlier batch has the same company and bill class and the latest VAT date before.
+    A region found in only one of the two has weight 0 in the other. A share is NULL where
+    a batch's weights add up to 0.
+    """
+    series, weights = ["company_id", "bill_class"], region_ratio.filter(F.col("vat_date").isNotNull())
+    batches = weights.groupBy(*BATCH_KEY).agg(F.sum("region_amount").alias("total"))
+    along = Window.partitionBy(*series).orderBy("vat_date")
+    batches = batches.withColumn("prev_vat_date", F.lag("vat_date").over(along)).withColumn("prev_total", F.lag("total").over(along))
+    here = weights.select(*BATCH_KEY, "region", F.col("region_amount").alias("now"), F.lit(None).cast("long").alias("before"))
+    earlier = weights.withColumnRenamed("vat_date", "prev_vat_date").join(
+        batches.select(*BATCH_KEY, "prev_vat_date"), [*series, "prev_vat_date"]
+    ).select(*BATCH_KEY, "region", F.lit(None).cast("long").alias("now"), F.col("region_amount").alias("before"))
+    both = here.unionByName(earlier).groupBy(*BATCH_KEY, "region").agg(
+        F.coalesce(F.sum("now"), F.lit(0)).alias("region_amount"), F.coalesce(F.sum("before"), F.lit(0)).alias("before"))
+
+    def share(amount: str, total: str):
+        return F.when(F.col(total) != 0, F.col(amount).cast("double") / F.col(total))
+
+    return (
+        both.join(batches, BATCH_KEY)
+        .withColumn("share", share("region_amount", "total")).withColumn("prev_share", share("before", "prev_total"))
+        .select(*BATCH_KEY, "region", "region_amount", "share", "prev_vat_date", "prev_share",
+                (F.col("share") - F.col("prev_share")).alias("drift"))
+    )
+
+
+def discount_rule_coverage(batch_revenue: DataFrame, routed: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per company and billed discount, the batches that bill none of its charge codes.
+
+    ``charges`` holds each discount's charge codes as an array. A discount without any is
+    uncovered in all its batches. ``missing_charge_codes`` are those none of its batches bills.
+    """
+    billed = batch_revenue.groupBy(*BATCH_KEY).agg(F.collect_set("code_id").alias("codes"))
+    rules = routed.select("company_id", "code_id", "rule").distinct()
+    discounts = (
+        batch_revenue.filter(F.col("revenue_type").isin("DS", "DG")).select(*BATCH_KEY, "code_id", "amount")
+        .join(charges.withColumnRenamed("discount_code_id", "code_id"), ["company_id", "code_id"], "left")
+        .join(billed, BATCH_KEY)
+        .withColumn("charges", F.coalesce("charges", F.array().cast("array<int>")))
+        .withColumn("met", F.array_intersect("charges", "codes"))
+    )
+    uncovered = F.size("met") == 0
+    return (
+        discounts.groupBy("company_id", "code_id", "charges")
+        .agg(F.count(F.lit(1)).alias("batches"), F.count_if(uncovered).alias("uncovered_batches"),
+             F.coalesce(F.sum(F.when(uncovered, F.col("amount"))), F.lit(0)).cast("long").alias("uncovered_amount"),
+             F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
+        .join(rules, ["company_id", "code_id"], "left")
+        .select("company_id", "code_id", "rule", "batches", "uncovered_batches", "uncovered_amount",
+                F.array_sort(F.array_except("charges", "met")).alias("missing_charge_codes"))
+    )

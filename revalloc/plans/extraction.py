@@ -32,15 +32,20 @@ from revalloc.sources.billing import BillingTables
 from revalloc.sources.schemas import BATCH_KEY, OUTPUT_SCHEMAS
 
 class Extraction:
-    """All results of one run, as lazy DataFrames keyed by batch."""
+    """All results of one run, as lazy DataFrames keyed by batch.
+
+    Without ``by_region`` only code totals and what follows from them are to be had;
+    the accounts are then never read.
+    """
 
     def __init__(self, tables: BillingTables, opts: RunOptions, history: DataFrame | None = None,
-                 park: bool = True, checkpoints: bool = True):
+                 park: bool = True, checkpoints: bool = True, by_region: bool = True):
         self.tables = tables
         self.opts = opts
         self.history = history
         self.park = park
         self.checkpoints = checkpoints
+        self.by_region = by_region
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Checkpoint a batch-grain result that several later results read.
@@ -101,6 +106,9 @@ class Extraction:
         accounts give way to their regions before the result is written. Its size
         follows batches, codes and regions, not the number of accounts.
         """
+        if not self.by_region:
+            return self.cut(self.dated_code_lines.groupBy(*BATCH_KEY, "code_text").agg(
+                *[F.sum(c).alias(c) for c in V.LINE_SUMS]))
         texts = V.account_region_texts(self.small("revenue_criteria")).withColumn("_regional", F.lit(True))
         lines = self.dated_code_lines.join(texts, "code_text", "left")
         sums = lines.groupBy(
@@ -123,6 +131,8 @@ class Extraction:
 
     @cached_property
     def regional_lines(self) -> DataFrame:
+        if not self.by_region:
+            raise ValueError("totals by account region need by_region=True")
         return self._dated_lines.filter("located").select(
             *BATCH_KEY, "code_text", "source_region", F.col("any_amount").alias("amount"))
 
@@ -292,9 +302,9 @@ class Extraction:
         """Findings with the batch's group and number instead of its key."""
         keyed = self.batch_key_findings.join(self.batch_ids, BATCH_KEY).select(
             "group_id", "extraction_seq", "severity", "kind", "code_id", "region", "amount")
-        company = C.check_unknown_company(self.open_headers, self.small("companies")).select(
-            F.lit(self.new_group).cast("int").alias("group_id"),
-            "extraction_seq", "severity", "kind", "code_id", "region", "amount")
+        groups = self.open_headers.select("group_id", "extraction_seq")
+        company = C.check_unknown_company(self.open_headers, self.small("companies")).join(groups, "extraction_seq").select(
+            "group_id", "extraction_seq", "severity", "kind", "code_id", "region", "amount")
         return self.cut(keyed.unionByName(company))
 
     @cached_property

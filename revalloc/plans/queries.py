@@ -19,7 +19,7 @@ from revalloc.operators import batching as B
 from revalloc.operators import checks as C
 from revalloc.operators import discounts as D
 from revalloc.operators import reports as Rp
-from revalloc.plans import runs
+from revalloc.plans import exports, past_groups, runs
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
 from revalloc.settings import DEFAULT_OPTIONS, RunOptions
@@ -34,9 +34,14 @@ def tables_of(spark: SparkSession, source: str) -> BillingTables:
     return scan_billing_tables(spark, source)
 
 
-def extraction(spark: SparkSession, source: str, park: bool = False, opts: RunOptions = OPTS) -> Extraction:
-    """Operators on the loaded tables; ``park=True`` is the view of an actual run."""
-    return Extraction(tables_of(spark, source), opts, park=park)
+def extraction(spark: SparkSession, source: str) -> Extraction:
+    """A run's operators on the loaded tables, non-invoices parked first as in every run."""
+    return Extraction(tables_of(spark, source), OPTS)
+
+
+def code_totals_only(spark: SparkSession, source: str) -> Extraction:
+    """The same for queries that need no totals by account region."""
+    return Extraction(tables_of(spark, source), OPTS, by_region=False)
 
 
 def _cols(df: DataFrame, *names: str) -> DataFrame:
@@ -97,22 +102,22 @@ def batch_lines(spark, source):
 
 def revenue_by_code(spark, source):
     """Each batch's regular lines summed per revenue code, code text matched numerically."""
-    return extraction(spark, source).code_totals
+    return code_totals_only(spark, source).code_totals
 
 
 def batch_control_total(spark, source):
     """Each batch's control total: the net of all its codes, 0 without lines."""
-    return extraction(spark, source).control_totals
+    return code_totals_only(spark, source).control_totals
 
 
 def classify_revenue(spark, source):
     """Batch codes with their allocation rule, revenue type and ratio flag."""
-    return extraction(spark, source).batch_revenue
+    return code_totals_only(spark, source).batch_revenue
 
 
 def region_ratio_base(spark, source):
     """Pro-rata weights per batch and region from ratio-flagged codes."""
-    return extraction(spark, source).region_ratio
+    return code_totals_only(spark, source).region_ratio
 
 
 def revenue_by_account_region(spark, source):
@@ -132,36 +137,36 @@ def effective_parameters(spark, source):
 
 def adjustment_rules(spark, source):
     """Batch discounts the adjustment setting applies to, with their target code."""
-    return extraction(spark, source).adjustments
+    return code_totals_only(spark, source).adjustments
 
 
 def route_rules(spark, source):
     """Each batch code's handler and its step in the batch's rule order."""
-    return extraction(spark, source).route_view()
+    return code_totals_only(spark, source).route_view()
 
 
 # ------------------------------------------------------------------ allocation
 
 def allocate_by_name_suffix(spark, source):
     """Criteria 1 postings: whole amount to the region ending the code name."""
-    return A.allocate_by_name_suffix(extraction(spark, source).routed)
+    return A.allocate_by_name_suffix(code_totals_only(spark, source).routed)
 
 
 def allocate_pro_rata(spark, source):
     """Criteria 2 postings: shares over the ratio regions with the ledger's rounding."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return A.allocate_pro_rata(x.routed, x.region_ratio, OPTS)
 
 
 def allocate_pro_rata_exact(spark, source):
     """Criteria 2 postings with exact integer rounding."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return A.allocate_pro_rata(x.routed, x.region_ratio, OPTS.with_(rounding="exact"))
 
 
 def allocate_default_region(spark, source):
     """Criteria 2 postings of batches without weights: whole amount to the default region."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return A.allocate_default_region(x.routed, x.region_ratio, x.defaults)
 
 
@@ -173,12 +178,12 @@ def allocate_by_account_region(spark, source):
 
 def allocate_unassigned(spark, source):
     """Criteria 4 postings: whole amount to region '00'."""
-    return A.allocate_unassigned(extraction(spark, source).routed, OPTS)
+    return A.allocate_unassigned(code_totals_only(spark, source).routed, OPTS)
 
 
 def allocate_fixed_region(spark, source):
     """Postings above criteria 5: the company's fixed region, or '0'."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return A.allocate_fixed_region(x.routed, x.fixed, OPTS)
 
 
@@ -203,13 +208,13 @@ def discount_base(spark, source):
 def spread_specific_discount(spark, source):
     """The ledger after each batch's first specific spread discount alone."""
     x = extraction(spark, source)
-    return D.fold_discounts(x.ledger_offset, D.first_spread(x.spreads, "DS", skip_adjustment=True), OPTS)[0]
+    return D.fold_discounts(x.ledger_offset, D.first_spread(x.spreads, "DS"), OPTS)[0]
 
 
 def spread_general_discount(spark, source):
     """The ledger after each batch's first general spread discount alone."""
     x = extraction(spark, source)
-    return D.fold_discounts(x.ledger_offset, D.first_spread(x.spreads, "DG", skip_adjustment=False), OPTS)[0]
+    return D.fold_discounts(x.ledger_offset, D.first_spread(x.spreads, "DG"), OPTS)[0]
 
 
 def seed_adjustment_target(spark, source):
@@ -241,19 +246,19 @@ def discount_trail(spark, source):
 
 def check_missing_criteria(spark, source):
     """Errors for billed codes without a rule and for non-numeric code text."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return C.check_missing_criteria(x.batch_revenue, x.text_totals)
 
 
 def check_region_coded_names(spark, source):
     """Errors for ratio or name-suffix codes whose names are not region-coded."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return C.check_region_coded_names(x.batch_revenue, x.small("ledger_regions"))
 
 
 def check_ambiguous_discounts(spark, source):
     """Errors for direct discounts with more than one charge rule."""
-    x = extraction(spark, source)
+    x = code_totals_only(spark, source)
     return C.check_ambiguous_discounts(x.batch_revenue, x.direct_charges)
 
 
@@ -274,7 +279,7 @@ def discount_warnings(spark, source):
 
 def batch_findings(spark, source):
     """Every error and warning of a run, per batch."""
-    return extraction(spark, source, park=True).findings
+    return extraction(spark, source).findings
 
 
 # ------------------------------------------------------------------ closing and runs
@@ -291,7 +296,7 @@ def post_residual(spark, source):
 
 def close_batches(spark, source):
     """The run's headers closed with date, control total and status."""
-    return extraction(spark, source, park=True).headers
+    return extraction(spark, source).headers
 
 
 def dry_run_extraction(spark, source):
@@ -346,6 +351,29 @@ def run_bill_cycles(spark, source):
     return AuditStore(spark, target).headers()
 
 
+def backfill_past_groups(spark, source):
+    """The audit tables of every past group, written by one job into a fresh store; returns all headers."""
+    target = fresh_dir(spark, "backfill")
+    past_groups.backfill_past_groups(tables_of(spark, source), target, OPTS)
+    return AuditStore(spark, target).headers().select(*HEADER_COLUMNS)
+
+
+def invoice_register(spark, source):
+    """A run, then every invoice with the number and status of the header that counts it."""
+    tables = tables_of(spark, source)
+    target = fresh_dir(spark, "register")
+    headers = runs.run_extraction(tables, target, OPTS)
+    invoices = AuditStore(spark, target).current_invoices(tables["invoices"])
+    return Rp.invoice_register(invoices, headers, tables["bills"], tables.small("companies"), OPTS)
+
+
+def ledger_by_period_export(spark, source):
+    """A run whose successful ledger is exported per VAT month; returns what the files hold."""
+    target = fresh_dir(spark, "exported")
+    runs.run_extraction(tables_of(spark, source), target, OPTS)
+    return exports.export_ledger(AuditStore(spark, target), fresh_dir(spark, "ledger-export"))
+
+
 def current_ledger(spark, source):
     """A run (new group), then a rerun of that group: readers see only the rerun's successful cells."""
     tables = tables_of(spark, source)
@@ -377,7 +405,7 @@ def top_accounts_per_batch(spark, source):
 
 def period_close_status(spark, source):
     """Per company and VAT month: batches, failures, successful total, error kinds."""
-    x = extraction(spark, source, park=True)
+    x = extraction(spark, source)
     return Rp.period_close_status(x.headers, x.findings)
 
 
@@ -434,7 +462,7 @@ def parameter_validity_audit(spark, source):
 
 
 def _published(spark, source):
-    x = extraction(spark, source, park=True)
+    x = extraction(spark, source)
     outputs = x.outputs()
     return x, x.headers, outputs
 
@@ -453,15 +481,26 @@ def region_revenue_summary(spark, source):
 
 def code_revenue_trend(spark, source):
     """Per company and code: monthly amount and change from the previous month."""
-    return Rp.code_revenue_trend(extraction(spark, source).batch_revenue)
+    return Rp.code_revenue_trend(code_totals_only(spark, source).batch_revenue)
 
 
 def residual_report(spark, source):
     """Per header: residual, its share of the total, and whether it was posted."""
-    x = extraction(spark, source, park=True)
+    x = extraction(spark, source)
     return Rp.residual_report(x.headers, x.residuals, x.residual_posted)
 
 
+def region_ratio_drift(spark, source):
+    """Each region's share of a batch's pro-rata weights beside its share in the batch before."""
+    return Rp.region_ratio_drift(code_totals_only(spark, source).region_ratio)
+
+
+def discount_rule_coverage(spark, source):
+    """Billed discounts per company: how many of their batches bill none of their charge codes."""
+    x = code_totals_only(spark, source)
+    return Rp.discount_rule_coverage(x.batch_revenue, x.routed, D.spread_charge_codes(x.small("discount_rules")))
+
+
 def discount_effectiveness(spark, source):
     """Per successful batch and discount: billed against applied."""
     x, headers, out = _published(spark, source)

@@ -77,7 +77,7 @@ routed AS (
 any_invoices AS (
   SELECT i.account_num, i.bill_seq, i.vat_date, c.company_id
   FROM invoices i JOIN companies c ON c.company_name = i.company_name
-  WHERE i.group_id = 0 AND i.vat_date IS NOT NULL),
+  WHERE i.group_id = 0 AND i.vat_date IS NOT NULL AND (i.invoice_type = 'IN' OR i.invoice_type IS NULL)),
 regional AS (
   SELECT br.company_id, br.bill_class, br.vat_date, br.code_id, a.source_region,
          CAST(coalesce(sum(l.amount), 0) AS BIGINT) AS amount

@@ -129,5 +129,9 @@ class AuditStore:
         cols = [c for c in df.columns if c != "group_id"]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/group_id={group}")
 
+    def write_groups(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions of all groups that ``df`` has, in one job; other groups stay."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("group_id").parquet(self.path(table))
+
     def write_snapshot(self, invoices: DataFrame, group: int) -> None:
         invoices.write.mode("overwrite").parquet(f"{self.path('invoice_snapshots')}/snapshot={group}")
