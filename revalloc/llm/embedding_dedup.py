@@ -63,6 +63,8 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES, pro
 
 def _met_first(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) -> np.ndarray:
     """Which of the pairs (a, b) that share ``bucket`` share none before it."""
+    if not len(a):
+        return np.arange(0)
     codes = codes.reshape(len(codes), TABLES, PROBES)
     own = int(np.argmax((codes[a[0]] == bucket).any(axis=1)))
     left = np.arange(len(a))
@@ -78,16 +80,15 @@ def _met_first(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) ->
 def _compare(slice_: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links of the cells of a slice: per vector their number, and edges to the smallest that it reaches."""
     slice_ = slice_.sort_values("cell", kind="stable", ignore_index=True)
-    x = matrix(slice_["embedding"])
-    norm, codes = np.linalg.norm(x, axis=1), np.empty((len(x), TABLES * PROBES), np.int64)
-    for width, rows in slice_.groupby(slice_["embedding"].map(len)).groups.items():
-        codes[rows] = buckets(x[rows, :width])
+    x, width = matrix(slice_["embedding"]), slice_["embedding"].map(len).to_numpy()
+    norm = np.linalg.norm(x, axis=1)
     ids, rank = np.unique(slice_["vec_id"].to_numpy(), return_inverse=True)
     copies, side = slice_["copies"].to_numpy(), slice_["side"].to_numpy()
     two_sided, bucket = slice_["two_sided"].to_numpy(), slice_["bucket"].to_numpy()
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     edges = np.flatnonzero(np.r_[True, np.diff(slice_["cell"].to_numpy()) != 0, True])
-    for start, end in zip(edges, edges[1:], strict=False):
+
+    def close_pairs(start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows = np.arange(start, end)
         left = rows[side[rows] == 0]
         right = rows[side[rows] == 1] if two_sided[start] else left
@@ -95,16 +96,33 @@ def _compare(slice_: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
             part = left[i : i + 512]
             a, b = np.nonzero((x[part] @ x[right].T) / (norm[part, None] * norm[right]) >= min_cosine)
             a, b = part[a], right[b]
-            a, b = (a, b) if two_sided[start] else (a[a < b], b[a < b])
+            real = (width[a] == width[b]) & (two_sided[start] | (a < b))
+            yield a[real], b[real]
+
+    # Most rows that share a bucket link with none: only those that do are hashed again, each vector once.
+    linked, cells = np.zeros(len(ids), bool), []
+    for start, end in zip(edges, edges[1:], strict=False):
+        met = [np.unique(np.r_[a, b]) for a, b in close_pairs(start, end) if len(a)]
+        if met:
+            cells.append((start, end))
+            linked[rank[np.concatenate(met)]] = True
+    codes, first = np.zeros((len(ids), TABLES * PROBES), np.int64), np.zeros(len(ids), np.int64)
+    first[rank] = np.arange(len(rank))
+    for size in np.unique(width[first[linked]]):
+        these = np.flatnonzero(linked & (width[first] == size))
+        codes[these] = buckets(x[first[these], :size])
+    for start, end in cells:
+        for a, b in close_pairs(start, end):
             # A pair may meet in several buckets; the first of them counts it.
             for j in range(0, len(a), 100_000):
                 p, q = a[j : j + 100_000], b[j : j + 100_000]
-                new = _met_first(codes, p, q, bucket[start])
+                new = _met_first(codes, rank[p], rank[q], bucket[start])
                 p, q = p[new], q[new]
                 links += np.bincount(rank[p], copies[q], len(ids)).astype(np.int64)
                 links += np.bincount(rank[q], copies[p], len(ids)).astype(np.int64)
                 apart = root[rank[p]] != root[rank[q]]
-                root = local_roots(len(ids), np.r_[np.arange(len(ids)), rank[p][apart]], np.r_[root, rank[q][apart]])
+                if apart.any():
+                    root = local_roots(len(ids), np.r_[np.arange(len(ids)), rank[p][apart]], np.r_[root, rank[q][apart]])
     found = links > 0
     return pd.DataFrame({"a": ids[found], "b": ids[root[found]], "links": links[found]})
 
@@ -115,7 +133,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     n_links counts the other vectors with a cosine of at least ``min_cosine`` that
     share a bucket. Equal vectors link without being compared: one stands for all.
     Vectors that are null, zero, or have a null or non-finite component link with
-    none, nor do vectors of different length.
+    none, nor do vectors of different length. Rows that repeat a vec_id must repeat its vector.
     """
     rows = materialize(keyed_vectors(vectors))
     distinct = materialize(
