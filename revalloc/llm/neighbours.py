@@ -22,7 +22,8 @@ from revalloc.session import materialize
 
 # Vectors that the partition is fitted on, at most.
 FIT_ROWS = 8192
-PARTS = 16
+# Parts for a small table, and rows for which a larger one gets another part, as far as the sample can tell them apart.
+PARTS, PART_ROWS, PART_SAMPLE = 16, 8192, 64
 # Share of the sample's true neighbours that the visited parts must hold.
 COVERAGE = 0.95
 GRAPH_NEIGHBOURS = 10
@@ -86,7 +87,7 @@ def balanced_parts(graph: np.ndarray, start: np.ndarray, parts: int, rounds: int
 def fit_router(sample: np.ndarray, parts: int = PARTS, coverage: float = COVERAGE, steps: int = 300) -> Router:
     """Partition the sample's neighbour graph and learn to route vectors to its parts."""
     n = len(sample)
-    parts = max(1, min(parts, n // 64))
+    parts = max(1, min(parts, n // PART_SAMPLE))
     if parts == 1:
         return Router(np.zeros((sample.shape[1] + 1, 1)), 1)
     graph = nearest(sample, min(GRAPH_NEIGHBOURS, n - 1))
@@ -129,11 +130,15 @@ def _closest(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
         for i in range(0, len(asking), 256):
             part = asking.iloc[i : i + 256]
             q = matrix(part["embedding"])
-            top = np.argpartition(-(q @ x.T) / norm, most - 1, axis=1)[:, :most]
-            score = (q[:, None] * x[top]).sum(-1) / (np.linalg.norm(q, axis=1)[:, None] * norm[top])
-            for query, found, scores in zip(part["query_id"], top, score, strict=True):
-                best = sorted((-s, v) for s, j in zip(scores, found, strict=True) for v in ids[j] if v != query)
-                out += [(query, v, -s) for s, v in best[:k]]
+            length = np.linalg.norm(q, axis=1)
+            near = (q @ x.T) / (length[:, None] * norm)
+            last = np.partition(near, -most, axis=1)[:, -most]
+            for query, v, size, row, least in zip(part["query_id"], q, length, near, last, strict=True):
+                # All that tie with the last place stay, up to rounding.
+                found = np.flatnonzero(row >= least - 1e-12)
+                scores = (v * x[found]).sum(-1) / (size * norm[found])
+                best = sorted((-s, i) for s, j in zip(scores, found, strict=True) for i in ids[j] if i != query)
+                out += [(query, i, -s) for s, i in best[:k]]
     return pd.DataFrame(out, columns=columns).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
@@ -141,16 +146,18 @@ def _each_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int = PARTS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found for each row of ``queries``.
 
     Both tables have vec_id and embedding; the score is the cosine in double
     precision, ties go to the smaller vec_id, and a query is not its own neighbour.
     Vectors that are null, zero, or have a null or non-finite component take no part.
+    Repeated query rows count once. ``parts`` grows with the table unless it is given.
     Equal vectors are stored once with their k + 1 smallest ids, all that a result can name.
     """
     keyed = materialize(keyed_vectors(vectors).where("key is not null"))
     sample = keyed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
+    parts = parts or max(PARTS, keyed.count() // PART_ROWS)
     router = fit_router(matrix(sample), parts) if len(sample) else Router(np.zeros((1, 1)), 1)
     smallest = Window.partitionBy("key").orderBy("vec_id")
     distinct = (
@@ -169,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, parts
     stored = materialize(distinct.select("vec_ids", "embedding").mapInPandas(
         routed(1), "vec_ids array<long>, embedding array<float>, parts array<int>"))
     asked = materialize(
-        keyed_vectors(queries).where("key is not null").select(F.col("vec_id").alias("query_id"), "embedding")
+        keyed_vectors(queries).where("key is not null").groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
         .mapInPandas(routed(router.visits), "query_id long, embedding array<float>, parts array<int>")
     )
     # Blocks of rows meet blocks of queries, so that a cell keeps its size whatever the input's.
