@@ -46,37 +46,30 @@ def cycle_shares(targets: DataFrame, cycle: int = CYCLE) -> DataFrame:
 
 
 def fair_cycle(shares: DataFrame) -> DataFrame:
-    """The slots of one cycle: (source, share, cycle, turn, slot), one row per slot."""
-    sources = shares.agg(
-        F.array_sort(F.collect_list(F.struct("source", "share"))).alias("sources"), F.max("cycle").alias("cycle")
-    ).where(F.col("cycle").isNotNull())
+    """The slots of one cycle: (source, share, cycle, turn, slot), one row per slot.
+
+    Slots are filled in order from a queue of the blocks released so far. What this takes
+    follows the number of sources times the slots, not the documents: thousands of sources are fine.
+    """
+    turns = shares.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("share") - 1)))
+    release = F.floor(F.col("turn") * F.col("cycle") / F.col("share"))
+    deadline = F.ceil((F.col("turn") + 1) * F.col("cycle") / F.col("share"))
+    block = F.struct(deadline.alias("deadline"), "source", "turn", "share", "cycle")
+    released = turns.groupBy(release.cast("int").alias("slot")).agg(F.collect_list(block).alias("blocks"))
+    slots = shares.agg(F.max("cycle").alias("n")).where("n is not null").select(F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("slot"))
+    blocks = released.schema["blocks"].dataType
+    none = F.array().cast(blocks)
+    every = slots.join(released, "slot", "left").agg(
+        F.array_sort(F.collect_list(F.struct("slot", F.coalesce("blocks", none).alias("blocks")))).alias("slots"))
 
     def step(state, slot):
-        given, size = state["given"], F.size(state["given"])
-        choices = F.transform(
-            F.sequence(F.lit(0), size - 1),
-            lambda i: F.struct(
-                F.ceil((F.get(given, i) + 1) * F.col("cycle") / F.get("sources", i)["share"]).alias("deadline"),
-                i.alias("i"),
-                F.floor(F.get(given, i) * F.col("cycle") / F.get("sources", i)["share"]).alias("release"),
-            ),
-        )
-        chosen = F.array_min(F.filter(choices, lambda c: c["release"] <= slot))["i"]
-        return F.struct(
-            F.transform(given, lambda n, i: n + (i == chosen).cast("int")).alias("given"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
-        )
-
-    start = F.struct(
-        F.transform("sources", lambda s: F.lit(0)).alias("given"), F.array().cast("array<int>").alias("order")
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, step, lambda state: state["order"])
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return (
-        sources.select("sources", "cycle", F.posexplode(order).alias("slot", "i"))
-        .select(F.get("sources", F.col("i")).alias("s"), "cycle", turn.alias("turn"), "slot")
-        .select("s.source", "s.share", "cycle", "turn", "slot")
-    )
+        waiting = F.concat(state["waiting"], slot["blocks"])
+        next_ = F.array_min(waiting)
+        return F.struct(F.array_remove(waiting, next_).alias("waiting"), F.concat(state["order"], F.array(next_)).alias("order"))
+
+    start = F.struct(none.alias("waiting"), none.alias("order"))
+    order = F.aggregate("slots", start, step, lambda state: state["order"])
+    return every.select(F.posexplode(order).alias("slot", "b")).select("b.source", "b.share", "b.cycle", "b.turn", "slot")
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:
