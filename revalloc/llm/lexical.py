@@ -173,7 +173,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     documents of their own, also if they share a doc_id. Queries are searched for in
     passes of a bounded number, so that their terms fit every task.
     """
-    split = F.udf(terms_of, "array<string>")
+    split = F.udf(terms_of, "array<string>", useArrow=False)
     asked = materialize(
         items.where("item_id is not null").select("item_id", F.explode(split("text")).alias("term")).groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("times"))
     )

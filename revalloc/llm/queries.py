@@ -23,7 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def _page_id(record_id: str) -> Column:
-    return F.split(record_id, ":")[2].cast("long")
+    return F.split(record_id, ":")[2].try_cast("long")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
