@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revalloc.functions.regions import bill_class
+from revalloc.session import materialize
 from revalloc.settings import RunOptions
 from revalloc.sources.schemas import BATCH_KEY, HEADER_COLUMNS
 
 BILL_KEY = ["account_num", "bill_seq"]
+# Lines of one bill that a task joins at most, about.
+PIECE_LINES = 1_000_000
 
 
 # ---------------------------------------------------------------- invoices
@@ -45,20 +48,26 @@ def stamp_invoices(invoices: DataFrame, opts: RunOptions, new_group: int) -> Dat
     return invoices.withColumn("group_id", F.when(taken, F.lit(new_group)).otherwise(g).cast("int"))
 
 
-def split_by_batch(
+def moved_invoices(invoices: DataFrame, opts: RunOptions, new_group: int) -> DataFrame:
+    """The bill keys of the source group that a run moves, and the group each goes to (``moved_to``)."""
+    kind = F.col("invoice_type")
+    to = F.when(kind == opts.invoice_type, F.lit(new_group)).when(kind.isNotNull(), F.lit(opts.parked_group))
+    return invoices.filter((F.col("group_id") == opts.source_group) & kind.isNotNull()).groupBy(*BILL_KEY).agg(
+        F.max(to).cast("int").alias("moved_to"))
+
+
+def invoices_of_batches(
     invoices: DataFrame, bills: DataFrame, companies: DataFrame, headers: DataFrame, opts: RunOptions
-) -> tuple[DataFrame, DataFrame]:
-    """The source group's invoices of the headers' batches, and all other invoices."""
-    mark = F.lit(True).alias("_chosen")
+) -> DataFrame:
+    """The source group's invoices of the headers' batches."""
     names = companies.select("company_id", "company_name").join(headers.select("company_id").distinct(), "company_id")
-    keys = headers.select("company_id", "bill_class", F.col("vat_date").alias("_vat"), mark).distinct()
+    keys = headers.select("company_id", "bill_class", F.col("vat_date").alias("_vat")).distinct()
     bills = bills.select(*BILL_KEY, bill_class(F.col("bill_type_id"), opts.bill_classes).alias("bill_class")).distinct()
     tagged = invoices.join(names, "company_name", "left").join(bills, BILL_KEY, "left")
     same = [tagged["company_id"] == keys["company_id"], tagged["bill_class"] == keys["bill_class"],
             tagged["vat_date"].eqNullSafe(keys["_vat"])]
-    chosen = F.coalesce(F.col("_chosen") & (F.col("group_id") == opts.source_group), F.lit(False))
-    marked = tagged.join(keys, same, "left").withColumn("_in", chosen)
-    return tuple(marked.filter(f).select(*[tagged[c] for c in invoices.columns]) for f in (F.col("_in"), ~F.col("_in")))
+    chosen = tagged.join(keys, same).filter(F.col("group_id") == opts.source_group)
+    return chosen.select(*[tagged[c] for c in invoices.columns])
 
 
 def next_group_id(invoices: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -216,28 +225,43 @@ def regular_lines(bill_lines: DataFrame, opts: RunOptions) -> DataFrame:
 
 def batch_lines(
     bill_lines: DataFrame, invoices: DataFrame, bills: DataFrame, companies: DataFrame,
-    opts: RunOptions,
+    opts: RunOptions, piece_lines: int = PIECE_LINES,
 ) -> DataFrame:
     """Each regular bill line tagged with its batch, once per matching invoice row.
 
-    This is the line-grain view (for reports that need single lines); the
-    totals use :func:`line_code_totals`, which aggregates before joining.
+    This is the line-grain view (for reports that need single lines); the totals use
+    :func:`bill_code_lines`, which aggregates before joining. Invoices meet their bills
+    first, so that lines are joined once. A bill with more than ``piece_lines`` lines is cut
+    into pieces, each joined on its own, so that no task gets all of it.
     """
-    inv = (
+    classed = bills.select(*BILL_KEY, bill_class(F.col("bill_type_id"), opts.bill_classes).alias("bill_class")) \
+        .filter(F.col("bill_class").isNotNull())
+    tagged = (
         invoices.filter((F.col("group_id") == opts.source_group)
                         & (F.col("invoice_type") == opts.invoice_type)
                         & F.col("vat_date").isNotNull())
         .select(*BILL_KEY, "vat_date", "company_name")
         .join(companies.select("company_id", "company_name"), "company_name")
-    )
-    classed = bills.select(*BILL_KEY, bill_class(F.col("bill_type_id"), opts.bill_classes).alias("bill_class")) \
-        .filter(F.col("bill_class").isNotNull())
-    return (
-        regular_lines(bill_lines, opts)
-        .join(inv, BILL_KEY)
         .join(classed, BILL_KEY)
-        .select("company_id", "bill_class", "vat_date", "account_num", "bill_seq", "code_text", "amount")
     )
+    lines = regular_lines(bill_lines, opts).select(*BILL_KEY, "code_text", "amount")
+    return _in_pieces(lines, tagged, piece_lines).select(
+        "company_id", "bill_class", "vat_date", "account_num", "bill_seq", "code_text", "amount")
+
+
+def _in_pieces(lines: DataFrame, tagged: DataFrame, piece_lines: int) -> DataFrame:
+    """Join lines with the tags of their bills, long bills in several pieces."""
+    long = materialize(
+        lines.groupBy(*BILL_KEY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > piece_lines)
+        .select(*BILL_KEY, F.ceil(F.col("n") / piece_lines).cast("int").alias("pieces")))
+    if long.isEmpty():
+        return lines.join(tagged, BILL_KEY)
+    # Equal lines of one scan partition share a piece; a retried task deals them out alike.
+    dealt = lines.withColumn("_scan", F.spark_partition_id()).join(long, BILL_KEY, "left").withColumn(
+        "piece", F.coalesce(F.pmod(F.xxhash64("code_text", "amount", "_scan"), F.col("pieces")), F.lit(0)).cast("int"))
+    copied = tagged.join(long, BILL_KEY, "left").withColumn(
+        "piece", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)))
+    return dealt.drop("pieces").join(copied.drop("pieces"), [*BILL_KEY, "piece"])
 
 
 def bill_code_lines(bill_lines: DataFrame, tags: DataFrame, opts: RunOptions) -> DataFrame:

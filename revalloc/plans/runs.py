@@ -3,12 +3,11 @@
 A run (``run_extraction``):
 
 1. reads the inputs with fixed schemas and quarantines rejected rows;
-2. takes the current invoice snapshot (pinned: snapshots are immutable and a
-   DataFrame's file listing is fixed when it is created);
+2. gives every invoice the group that earlier runs moved it to;
 3. parks non-invoices of the source group, discovers and numbers batches;
 4. computes every batch at once (:class:`Extraction`);
-5. writes the detail partitions of the new group, then the stamped invoice
-   snapshot, then the headers, which commit the run.
+5. writes the detail partitions of the new group, then the invoices that it
+   moved, then the headers, which commit the run.
 
 A run that stops midway leaves detail partitions without headers; readers
 ignore them, and restarting with the same inputs recomputes the same group id
@@ -42,21 +41,18 @@ def stale_pending(history: DataFrame | None, new_group: int) -> DataFrame | None
     )
 
 
-def plan_run(tables: BillingTables, store: AuditStore | None, opts: RunOptions,
-             use_snapshot: bool = True) -> Extraction:
+def plan_run(tables: BillingTables, store: AuditStore | None, opts: RunOptions) -> Extraction:
     """The extraction a run would perform against the store's current state.
 
-    With ``use_snapshot`` the invoices carry the groups that earlier runs gave them;
-    without it, they are taken as given. What an earlier attempt at the same new group
-    left behind does not count as history.
+    Invoices carry the groups that earlier runs gave them. What an earlier attempt at the
+    same new group left behind does not count as history.
     """
     history = store.headers() if store is not None else None
     if history is not None:
         if opts.new_group is not None:
             history = history.filter(F.col("group_id") != opts.new_group)
         history = materialize(history)
-        if use_snapshot:
-            tables = tables.replace(invoices=store.current_invoices(tables["invoices"], but=opts.new_group))
+        tables = tables.replace(invoices=store.current_invoices(tables["invoices"], but=opts.new_group))
     return Extraction(tables, opts, history=history, park=True)
 
 
@@ -100,8 +96,7 @@ def dry_run_extraction(tables: BillingTables, opts: RunOptions, store: AuditStor
 
 
 def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
-                   use_snapshot: bool = True, supersedes: DataFrame | None = None,
-                   only: DataFrame | None = None) -> DataFrame:
+                   supersedes: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """Run one incremental extraction into ``target``; returns the headers it committed.
 
     ``supersedes`` holds earlier headers that those of this run replace. With ``only``
@@ -109,10 +104,9 @@ def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
     """
     spark = tables.spark
     store = AuditStore(spark, target)
-    ext = plan_run(tables, store, opts, use_snapshot)
-    others = None
+    ext = plan_run(tables, store, opts)
     if only is not None:
-        chosen, others = B.split_by_batch(ext.tables["invoices"], ext.tables["bills"], ext.tables["companies"], only, opts)
+        chosen = B.invoices_of_batches(ext.tables["invoices"], ext.tables["bills"], ext.tables["companies"], only, opts)
         ext = Extraction(ext.tables.replace(invoices=chosen), opts.with_(new_group=ext.new_group),
                          history=ext.history, park=True)
     headers = ext.headers
@@ -123,27 +117,23 @@ def run_extraction(tables: BillingTables, target: str, opts: RunOptions,
     outputs["findings"] = _closed_findings(ext, ext.history)
     store.write_group("quarantine", tables.rejected(), group)
     store.write_group("run_summary", run_summary(ext, outputs, headers, outputs["findings"]), group)
-    if not use_snapshot:
-        # Only arrivals were given; the invoices of earlier runs belong to the snapshot too.
-        others = store.snapshot(but=group)
-    stamped = B.stamp_invoices(ext.invoices, opts, group)
     publish(store, outputs, headers, group, supersedes=supersedes,
-            snapshot=stamped if others is None else stamped.unionByName(others))
+            moved=B.moved_invoices(ext.tables["invoices"], ext.opts, group))
     # The headers as committed; a materialized copy, so a later rewrite of the
     # group's partition (an invalidation) does not change what was returned.
     return headers.select(*HEADER_COLUMNS)
 
 
 def publish(store: AuditStore, outputs: dict[str, DataFrame], headers: DataFrame, group: int,
-            snapshot: DataFrame | None = None, supersedes: DataFrame | None = None) -> None:
-    """Write one group's outputs: detail partitions, then the invoice snapshot, then the headers.
+            moved: DataFrame | None = None, supersedes: DataFrame | None = None) -> None:
+    """Write one group's outputs: detail partitions, then the moved invoices, then the headers.
 
     Each write replaces that group's partition, so repeating it is harmless.
     """
     for name in DETAIL_OUTPUTS:
         store.write_group(name, outputs[name], group)
-    if snapshot is not None:
-        store.write_snapshot(snapshot, group)
+    if moved is not None:
+        store.write_group("invoice_groups", moved, group)
     if supersedes is not None:
         store.write_group("superseded", supersedes.select(F.col("group_id").alias("old_group"), "extraction_seq"), group)
     store.write_group("batches", headers, group)

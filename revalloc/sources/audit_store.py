@@ -1,17 +1,17 @@
-"""Published audit tables and invoice snapshots, partitioned by run group.
+"""Published audit tables and the invoices that each run moved, partitioned by run group.
 
 Layout under a target folder:
 
 * ``<table>/group_id=<g>/`` for the headers (``batches``) and the five detail
   outputs; a write replaces the whole partition of its group, so a retried or
   resumed run never duplicates rows and other groups stay untouched.
-* ``invoice_snapshots/snapshot=<g>/``: the invoices as left by run ``g``;
-  snapshots are never rewritten, which pins a run's input.
+* ``invoice_groups/group_id=<g>/``: the invoices that run ``g`` moved, to its own group
+  or to the parked one; what a run writes here follows the invoices it took.
 * ``quarantine/group_id=<g>/`` and ``run_summary/group_id=<g>/``.
 
 Headers are written last and are the commit marker of a run: readers use only
-groups that have headers, and the current invoice snapshot is the one of the
-highest such group. ``superseded/group_id=<g>/`` names the headers that rerun
+groups that have headers, and an invoice's current group is the one that the
+highest such group moved it to. ``superseded/group_id=<g>/`` names the headers that rerun
 ``g`` replaces; it takes effect with the headers of ``g``, so that readers never
 see both or neither.
 """
@@ -21,12 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 from pyspark.errors import AnalysisException
 
 from revalloc.sources.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
 
-SNAPSHOT_SCHEMA = T.StructType(INPUT_SCHEMAS["invoices"].fields + [T.StructField("snapshot", T.IntegerType())])
+MOVES_SCHEMA = T.StructType([
+    T.StructField("account_num", T.StringType()), T.StructField("bill_seq", T.LongType()),
+    T.StructField("moved_to", T.IntegerType()), T.StructField("group_id", T.IntegerType()),
+])
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()), T.StructField("value", T.LongType()),
     T.StructField("group_id", T.IntegerType()),
@@ -43,19 +45,15 @@ SUPERSEDED_SCHEMA = T.StructType([
 ])
 
 
-def carry_groups(invoices: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give invoices the groups of their stored rows.
+def carry_groups(invoices: DataFrame, moved: DataFrame) -> DataFrame:
+    """Give invoices the groups that runs moved them to; others keep the group they came with.
 
-    Rows are the same if all columns but the group agree. Copies are matched one to
-    one, so a copy that arrives later is a new row and keeps the group it came with.
+    Invoices are known by account and bill number, so one that is sent again or corrected
+    after its extraction is not billed a second time.
     """
-    same = [c for c in INPUT_SCHEMAS["invoices"].names if c != "group_id"]
-    copy = F.row_number().over(Window.partitionBy(*same).orderBy(F.col("group_id").desc_nulls_last()))
-    new, old = invoices.withColumn("_copy", copy), stored.withColumn("_copy", copy)
-    match = [new[c].eqNullSafe(old[c]) for c in (*same, "_copy")]
-    group = F.when(old["_copy"].isNotNull(), old["group_id"]).otherwise(new["group_id"])
-    return new.join(old, match, "left").select(
-        *[(group if c == "group_id" else new[c]).alias(c) for c in INPUT_SCHEMAS["invoices"].names])
+    to = moved.select("account_num", "bill_seq", "moved_to")
+    return invoices.join(to, ["account_num", "bill_seq"], "left").select(
+        *[(F.coalesce("moved_to", "group_id").alias(c) if c == "group_id" else F.col(c)) for c in INPUT_SCHEMAS["invoices"].names])
 
 
 class AuditStore:
@@ -104,24 +102,20 @@ class AuditStore:
             return None
         return df.join(groups, "group_id", "left_semi").select(*df.columns)
 
-    def current_invoices(self, source_invoices: DataFrame, but: int | None = None) -> DataFrame:
-        """The source invoices with the groups that committed runs gave them; new ones keep their own."""
-        stored = self.snapshot(but)
-        return source_invoices if stored is None else carry_groups(source_invoices, stored)
-
-    def snapshot(self, but: int | None = None) -> DataFrame | None:
-        """The invoices as the highest committed group left them, group ``but`` not counting."""
-        snaps = self._read("invoice_snapshots", SNAPSHOT_SCHEMA)
-        groups = self.committed_groups()
-        if snaps is None or groups is None:
+    def moved_invoices(self, but: int | None = None) -> DataFrame | None:
+        """The group that the latest committed run moved each invoice to; run ``but`` does not count."""
+        moves, groups = self._read("invoice_groups", MOVES_SCHEMA), self.committed_groups()
+        if moves is None or groups is None:
             return None
         if but is not None:
             groups = groups.filter(F.col("group_id") != but)
-        available = snaps.select(F.col("snapshot").alias("group_id")).distinct() \
-            .join(groups, "group_id").agg(F.max("group_id").alias("g")).first()["g"]
-        if available is None:
-            return None
-        return snaps.filter(F.col("snapshot") == available).select(*INPUT_SCHEMAS["invoices"].names)
+        return moves.join(groups, "group_id", "left_semi").groupBy("account_num", "bill_seq").agg(
+            F.max_by("moved_to", "group_id").alias("moved_to"))
+
+    def current_invoices(self, source_invoices: DataFrame, but: int | None = None) -> DataFrame:
+        """The source invoices with the groups that committed runs gave them; new ones keep their own."""
+        moved = self.moved_invoices(but)
+        return source_invoices if moved is None else carry_groups(source_invoices, moved)
 
     # ------------------------------------------------------------ writing
     def write_group(self, table: str, df: DataFrame, group: int) -> None:
@@ -132,6 +126,3 @@ class AuditStore:
     def write_groups(self, table: str, df: DataFrame) -> None:
         """Replace the partitions of all groups that ``df`` has, in one job; other groups stay."""
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("group_id").parquet(self.path(table))
-
-    def write_snapshot(self, invoices: DataFrame, group: int) -> None:
-        invoices.write.mode("overwrite").parquet(f"{self.path('invoice_snapshots')}/snapshot={group}")

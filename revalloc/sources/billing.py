@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,10 +130,20 @@ class BillingTables:
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one input, refusing a file whose schema is not the fixed one."""
+    """Read one input, refusing it if any of its part files deviates from the fixed schema.
+
+    Spark reads all files' footers in parallel and merges their schemas, in which another type
+    or a further column of any file shows. A column that only some files lack does not show:
+    it reads as NULL there.
+    """
     expected = INPUT_SCHEMAS[name]
     path = f"{source.rstrip('/')}/{name}.parquet"
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as differing:
+        if "CANNOT_MERGE" not in str(differing):
+            raise
+        raise SchemaMismatch(f"{name}: its part files have different types: {differing}") from differing
     if not _same_fields(found, expected):
         raise SchemaMismatch(
             f"{name}: expected {expected.simpleString()}, found {found.simpleString()}"

@@ -20,6 +20,19 @@ def test_wrong_type_is_refused(spark):
         read_input(spark, folder, "bill_lines")
 
 
+def test_one_deviating_part_file_is_refused(spark):
+    # made-up lines; the second part has its amounts as text, the third one column more
+    columns = "account_num string, bill_seq long, feed_id int, code_text string, amount"
+    for extra in (f"{columns} string", f"{columns} long, note string"):
+        folder = fresh_dir(spark, "test-parts")
+        for schema in (f"{columns} long", extra):
+            spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{folder}/bill_lines.parquet")
+            if schema != extra:
+                assert read_input(spark, folder, "bill_lines").count() == 0
+        with pytest.raises(SchemaMismatch):
+            read_input(spark, folder, "bill_lines")
+
+
 def test_null_names_and_regions_are_quarantined(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     tables = scan_billing_tables(spark, source)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from revalloc.operators import reports
+from revalloc.operators import batching, reports
 from revalloc.plans import exports, past_groups, runs
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
@@ -127,3 +127,15 @@ def test_code_totals_do_not_read_accounts(spark):
     assert "source_region" not in x.code_totals._jdf.queryExecution().optimizedPlan().toString()
     with pytest.raises(ValueError):
         x.regional_lines
+
+
+def test_a_very_long_bill_is_joined_in_pieces(spark):
+    rows = base_rows()
+    rows["bill_lines"] += [("A1", 1, -1, str(i % 9), i % 90) for i in range(2000)]
+    rows["invoices"] += [("A2", 1, VAT, "CO_2", "IN", 0)]
+    t = make_tables(spark, rows)
+    found = [sorted(map(str, batching.batch_lines(t["bill_lines"], t["invoices"], t["bills"], t["companies"], OPTS, most).collect()))
+             for most in (100, 10**6)]
+    assert found[0] == found[1] and len(found[0]) == len(rows["bill_lines"]) + 4
+    pieces = batching._in_pieces(t["bill_lines"], t["bills"], 100).groupBy("account_num", "bill_seq", "piece").count()
+    assert max(r["count"] for r in pieces.collect()) < 400

@@ -25,7 +25,7 @@ def test_run_commits_and_second_run_opens_nothing(spark, source):
     assert first.count() > 0
     group = first.first().group_id
     store = AuditStore(spark, target)
-    # invoices of the run moved to its group in the new snapshot
+    # invoices of the run moved to its group
     snap = store.current_invoices(tables["invoices"])
     assert snap.filter((F.col("group_id") == 0) & (F.col("invoice_type") == "IN")).count() == 0
     assert snap.filter(F.col("group_id") == group).count() > 0
@@ -98,13 +98,24 @@ def test_each_cycle_takes_only_new_invoices(spark, source):
     assert sum(counts.values()) == at_once
 
 
-def test_a_later_copy_of_an_invoice_keeps_its_own_group(spark):
+def test_an_invoice_sent_again_or_corrected_keeps_its_group(spark):
     columns = "account_num string, bill_seq long, vat_date date, company_name string, invoice_type string, group_id int"
-    stored, source_rows = (
-        spark.createDataFrame([("A1", 1, None, "C", "IN", group) for group in groups], columns)
-        for groups in ([109, 101], [0, 101, 0])
-    )
-    assert sorted(r.group_id for r in carry_groups(source_rows, stored).collect()) == [0, 101, 109]
+    moved = spark.createDataFrame([("A1", 1, 109)], "account_num string, bill_seq long, moved_to int")
+    sent = spark.createDataFrame([("A1", 1, None, "C", "IN", 0), ("A1", 1, None, "Corrected", "IN", 0), ("A1", 2, None, "C", "IN", 0),
+                                  ("A2", 1, None, "C", "IN", 101)], columns)
+    assert sorted((r.account_num, r.bill_seq, r.group_id) for r in carry_groups(sent, moved).collect()) == [
+        ("A1", 1, 109), ("A1", 1, 109), ("A1", 2, 0), ("A2", 1, 101)]
+
+
+def test_a_run_stores_only_the_invoices_that_it_moves(spark, source):
+    tables = Q.tables_of(spark, source)
+    store = AuditStore(spark, fresh_dir(spark, "test-moves"))
+    late = F.col("bill_seq") % 4 == 0
+    for invoices in (tables["invoices"].filter(~late), tables["invoices"]):
+        runs.run_extraction(tables.replace(invoices=invoices), store.root, Q.OPTS)
+    new = tables["invoices"].filter(late & (F.col("group_id") == 0) & F.col("invoice_type").isNotNull())
+    written = spark.read.parquet(f"{store.root}/invoice_groups").filter("group_id = 110")
+    assert written.count() == new.select("account_num", "bill_seq").distinct().count() > 0
 
 
 def test_rerun_without_invoices_changes_nothing(spark, source):
