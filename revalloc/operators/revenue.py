@@ -6,7 +6,7 @@ codes x regions), whose size follows the rule tables, not the billing volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revalloc.functions.codes import numeric_code, plain_code_text
@@ -79,16 +79,32 @@ def account_region_texts(revenue_criteria: DataFrame) -> DataFrame:
 LINE_SUMS = ("in_amount", "in_lines", "any_amount", "any_lines")
 
 
-def by_source_region(account_sums: DataFrame, accounts: DataFrame) -> DataFrame:
+def area_periods(account_areas: DataFrame) -> DataFrame:
+    """Each account's areas with their first day and the first day of the next (``until``, NULL for the last).
+
+    Of several rows for one day the smallest region that is not NULL holds.
+    """
+    daily = account_areas.groupBy("account_num", "valid_from").agg(F.min("source_region").alias("area"))
+    return daily.withColumn("until", F.lead("valid_from").over(Window.partitionBy("account_num").orderBy("valid_from")))
+
+
+def by_source_region(account_sums: DataFrame, accounts: DataFrame, account_areas: DataFrame | None = None) -> DataFrame:
     """Replace the account of line sums by its source region and sum again.
 
     ``located`` tells sums of accounts with an attribute row (whose region may be
-    NULL) from those without one and from sums that were not split by account.
+    NULL) from those without one and from sums that were not split by account. With
+    ``account_areas`` an account has the region it had on the batch's VAT date, if known.
     """
     regions = accounts.select("account_num", "source_region", F.lit(True).alias("_found"))
+    placed = account_sums.join(regions, "account_num", "left")
+    if account_areas is not None:
+        held = area_periods(account_areas).withColumnRenamed("account_num", "_account")
+        on_the_day = (F.col("account_num") == F.col("_account")) & (F.col("vat_date") >= F.col("valid_from")) \
+            & (F.col("until").isNull() | (F.col("vat_date") < F.col("until")))
+        placed = placed.join(held, on_the_day, "left").withColumn(
+            "source_region", F.when(F.col("_account").isNull(), F.col("source_region")).otherwise(F.col("area")))
     return (
-        account_sums.join(regions, "account_num", "left")
-        .groupBy(*BATCH_KEY, "code_text", "source_region", F.coalesce("_found", F.lit(False)).alias("located"))
+        placed.groupBy(*BATCH_KEY, "code_text", "source_region", F.coalesce("_found", F.lit(False)).alias("located"))
         .agg(*[F.sum(c).alias(c) for c in LINE_SUMS])
     )
 

@@ -99,23 +99,33 @@ class Extraction:
         return self.code_lines.filter(F.col("vat_date").isNotNull())
 
     @cached_property
-    def _dated_lines(self) -> DataFrame:
-        """Line sums per batch, code text and account region, from one pass over the bill lines.
+    def account_sums(self) -> DataFrame:
+        """Line sums per batch, code text and account, from one pass over the bill lines.
 
-        Only code texts that the account-region totals need are split by account, and
-        accounts give way to their regions before the result is written. Its size
-        follows batches, codes and regions, not the number of accounts.
+        Only code texts that the account-region totals need are split by account.
         """
-        if not self.by_region:
-            return self.cut(self.dated_code_lines.groupBy(*BATCH_KEY, "code_text").agg(
-                *[F.sum(c).alias(c) for c in V.LINE_SUMS]))
         texts = V.account_region_texts(self.small("revenue_criteria")).withColumn("_regional", F.lit(True))
         lines = self.dated_code_lines.join(texts, "code_text", "left")
-        sums = lines.groupBy(
+        return lines.groupBy(
             *BATCH_KEY, "code_text",
             F.when(F.col("_regional"), F.col("account_num")).alias("account_num"),
         ).agg(*[F.sum(c).alias(c) for c in V.LINE_SUMS])
-        return self.cut(V.by_source_region(sums, self.tables["accounts"]))
+
+    def placed(self, account_sums: DataFrame) -> DataFrame:
+        """Line sums by the regions of their accounts."""
+        return V.by_source_region(account_sums, self.tables["accounts"])
+
+    @cached_property
+    def _dated_lines(self) -> DataFrame:
+        """Line sums per batch, code text and account region.
+
+        Accounts give way to their regions before the result is written, so its size
+        follows batches, codes and regions, not the number of accounts.
+        """
+        if not self.by_region:
+            return self.cut(self.dated_code_lines.groupBy(*BATCH_KEY, "code_text").agg(
+                *[F.sum(c).alias(c) for c in V.LINE_SUMS]))
+        return self.cut(self.placed(self.account_sums))
 
     @cached_property
     def batches(self) -> DataFrame:

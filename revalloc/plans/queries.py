@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from revalloc.operators import allocation as A
 from revalloc.operators import batching as B
 from revalloc.operators import checks as C
+from revalloc.operators import completeness
 from revalloc.operators import discounts as D
 from revalloc.operators import reports as Rp
-from revalloc.plans import exports, past_groups, runs
+from revalloc.plans import exports, past_groups, restatement, runs
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
 from revalloc.settings import DEFAULT_OPTIONS, RunOptions
 from revalloc.sources.audit_store import AuditStore
-from revalloc.sources.billing import BillingTables, scan_billing_tables, write_quarantine
+from revalloc.sources.billing import BillingTables, read_input, scan_billing_tables, write_quarantine
 from revalloc.sources.schemas import BATCH_KEY, HEADER_COLUMNS, OUTPUT_SCHEMAS
 
 OPTS = DEFAULT_OPTIONS
@@ -325,32 +326,6 @@ def rerun_group(spark, source):
     return runs.rerun_group(tables, target, 105, OPTS)
 
 
-def rerun_failed_batches(spark, source):
-    """A run, then company 7's missing residual settings and region mapping, then its FAILED batches again."""
-    tables = tables_of(spark, source)
-    target = fresh_dir(spark, "failed")
-    group = runs.run_extraction(tables, target, OPTS).first()["group_id"]
-    since = dt.datetime(2025, 12, 1)
-    settings = spark.createDataFrame(
-        [("REVPOST", "RESIDUAL_CODE_7", 1101, None, since, None), ("REVPOST", "RESIDUAL_REGION_7", 1, None, since, None)],
-        tables["run_variables"].schema)
-    mapping = spark.createDataFrame([(7, "WEST-08", "04")], tables["region_map"].schema)
-    mended = tables.replace(run_variables=tables["run_variables"].unionByName(settings),
-                            region_map=tables["region_map"].unionByName(mapping))
-    return runs.rerun_failed_batches(mended, target, group, OPTS)
-
-
-def run_bill_cycles(spark, source):
-    """Three runs on one store: after a first delivery of invoices, after the rest, and with nothing new."""
-    tables = tables_of(spark, source)
-    target = fresh_dir(spark, "cycles")
-    first = (F.col("vat_date") <= dt.date(2025, 6, 30)) & (F.col("bill_seq") % 4 != 0)
-    delivered = tables.replace(invoices=tables["invoices"].filter(first))
-    for given, when in ((delivered, (2025, 7, 15)), (tables, (2026, 1, 15)), (tables, (2026, 2, 15))):
-        runs.run_extraction(given, target, OPTS.with_(run_ts=dt.datetime(*when)))
-    return AuditStore(spark, target).headers()
-
-
 def backfill_past_groups(spark, source):
     """The audit tables of every past group, written by one job into a fresh store; returns all headers."""
     target = fresh_dir(spark, "backfill")
@@ -367,6 +342,23 @@ def invoice_register(spark, source):
     return Rp.invoice_register(invoices, headers, tables["bills"], tables.small("companies"), OPTS)
 
 
+def revenue_completeness(spark, source):
+    """A run, then every bill line's outcome: published, or the reason why not."""
+    tables = tables_of(spark, source)
+    target = fresh_dir(spark, "traced")
+    group = B.next_group_id(tables["invoices"]).first()["group_id"]
+    headers = runs.run_extraction(tables, target, OPTS.with_(new_group=group))
+    invoices = AuditStore(spark, target).current_invoices(tables["invoices"])
+    fates = completeness.bill_fates(invoices, tables["bills"], tables.small("companies"), headers, OPTS)
+    return completeness.revenue_completeness(tables["bill_lines"], fates, tables.small("revenue_codes"), group, OPTS)
+
+
+def restate_account_moves(spark, source):
+    """The successful ledger by present account areas beside the one by the areas of each VAT date."""
+    areas = read_input(spark, source, "account_areas")
+    return restatement.restate_account_moves(tables_of(spark, source), areas, OPTS)
+
+
 def ledger_by_period_export(spark, source):
     """A run whose successful ledger is exported per VAT month; returns what the files hold."""
     target = fresh_dir(spark, "exported")

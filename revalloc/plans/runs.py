@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revalloc.operators import batching as B
+from revalloc.operators import corrections as R
 from revalloc.plans.extraction import Extraction
 from revalloc.session import materialize
 from revalloc.settings import RunOptions
@@ -201,6 +202,26 @@ def rerun_failed_batches(tables: BillingTables, target: str, group: int, opts: R
     return materialize(store.headers().select(*HEADER_COLUMNS))
 
 
+def apply_corrections(tables: BillingTables, delivered: DataFrame, target: str, group: int, opts: RunOptions) -> DataFrame:
+    """Take in invoices sent again and redo only those batches of ``group`` that their corrections touch.
+
+    Touched are batches that a changed invoice left or joined. Their headers are superseded by those
+    of a new group, and only their invoices move there; a batch without invoices left gets no new
+    header. Applying a delivery again changes nothing. Later runs expect the corrected invoices
+    among their inputs (:func:`~revalloc.operators.corrections.merge_delivery`). Returns every header.
+    """
+    store, redo = AuditStore(tables.spark, target), opts.with_(source_group=group, new_group=None)
+    changed = R.changed_invoices(store.current_invoices(tables["invoices"]), delivered)
+    touched = materialize(R.touched_batches(changed, tables["bills"], tables.small("companies"), redo))
+    if not touched.isEmpty():
+        old = store.headers().filter((F.col("group_id") == group) & (F.col("status") != "INVALID"))
+        old = materialize(old.join(touched, [old[k].eqNullSafe(touched[k]) for k in BATCH_KEY], "left_semi"))
+        merged = tables.replace(invoices=R.merge_delivery(tables["invoices"], delivered))
+        if run_extraction(merged, target, redo, supersedes=old, only=touched).isEmpty():
+            store.withdraw(old, group)
+    return materialize(store.headers().select(*HEADER_COLUMNS))
+
+
 def current_ledger(store: AuditStore) -> DataFrame:
     """Published ledger rows whose header succeeded; superseded, failed and pending groups drop out."""
     ledger, headers = store.raw("ledger"), store.headers()

@@ -13,7 +13,7 @@ Headers are written last and are the commit marker of a run: readers use only
 groups that have headers, and an invoice's current group is the one that the
 highest such group moved it to. ``superseded/group_id=<g>/`` names the headers that rerun
 ``g`` replaces; it takes effect with the headers of ``g``, so that readers never
-see both or neither.
+see both or neither. Headers that nothing replaces are named under their own group.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ class AuditStore:
         return f"{self.root}/{table}"
 
     # ------------------------------------------------------------ reading
-    def _read(self, table: str, schema: T.StructType) -> DataFrame | None:
+    def stored(self, table: str, schema: T.StructType) -> DataFrame | None:
+        """What a folder of the store holds, in all groups; None if nothing was written yet."""
         try:
             return self.spark.read.schema(schema).option("basePath", self.path(table)) \
                 .parquet(self.path(table))
@@ -78,11 +79,11 @@ class AuditStore:
         """Every row written to an output table, committed or not."""
         schema = {"run_summary": SUMMARY_SCHEMA, "quarantine": QUARANTINE_SCHEMA}.get(table) \
             or OUTPUT_SCHEMAS[table]
-        return self._read(table, schema)
+        return self.stored(table, schema)
 
     def headers(self) -> DataFrame | None:
         """All headers; those that a committed rerun supersedes read as INVALID."""
-        stored, old = self.raw("batches"), self._read("superseded", SUPERSEDED_SCHEMA)
+        stored, old = self.raw("batches"), self.stored("superseded", SUPERSEDED_SCHEMA)
         if stored is None or old is None:
             return stored
         old = old.join(self.committed_groups(), "group_id", "left_semi").select(
@@ -104,7 +105,7 @@ class AuditStore:
 
     def moved_invoices(self, but: int | None = None) -> DataFrame | None:
         """The group that the latest committed run moved each invoice to; run ``but`` does not count."""
-        moves, groups = self._read("invoice_groups", MOVES_SCHEMA), self.committed_groups()
+        moves, groups = self.stored("invoice_groups", MOVES_SCHEMA), self.committed_groups()
         if moves is None or groups is None:
             return None
         if but is not None:
@@ -118,6 +119,11 @@ class AuditStore:
         return source_invoices if moved is None else carry_groups(source_invoices, moved)
 
     # ------------------------------------------------------------ writing
+    def withdraw(self, headers: DataFrame, group: int) -> None:
+        """Make headers of ``group`` INVALID at once, without others in their place; repeating it is harmless."""
+        headers.select(F.col("group_id").alias("old_group"), "extraction_seq") \
+            .write.mode("append").parquet(f"{self.path('superseded')}/group_id={group}")
+
     def write_group(self, table: str, df: DataFrame, group: int) -> None:
         """Replace the partition of ``group`` in ``table`` with ``df`` (which may be empty)."""
         cols = [c for c in df.columns if c != "group_id"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revalloc.session import BROADCAST_ROW_LIMIT
-from revalloc.sources.schemas import GROWING_INPUTS, INPUT_SCHEMAS
+from revalloc.sources.schemas import FURTHER_INPUTS, GROWING_INPUTS, INPUT_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -136,7 +136,7 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     or a further column of any file shows. A column that only some files lack does not show:
     it reads as NULL there.
     """
-    expected = INPUT_SCHEMAS[name]
+    expected = (INPUT_SCHEMAS | FURTHER_INPUTS)[name]
     path = f"{source.rstrip('/')}/{name}.parquet"
     try:
         found = spark.read.option("mergeSchema", True).parquet(path).schema

@@ -48,6 +48,11 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Inputs that only some jobs read.
+FURTHER_INPUTS: dict[str, T.StructType] = {
+    "account_areas": _schema(("account_num", S), ("valid_from", D), ("source_region", S)),
+}
+
 # Inputs whose row count grows with the billing volume; the others are rule
 # tables of bounded size that may be broadcast after a size check.
 GROWING_INPUTS = ("invoices", "bills", "bill_lines", "accounts")

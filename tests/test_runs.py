@@ -1,5 +1,6 @@
 """Runs write, commit and rerun as a data team relies on."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -91,7 +92,12 @@ def test_restart_after_partial_write_has_no_duplicates(spark, source):
 
 
 def test_each_cycle_takes_only_new_invoices(spark, source):
-    headers = Q.run_bill_cycles(spark, source)
+    tables, store = Q.tables_of(spark, source), AuditStore(spark, fresh_dir(spark, "test-cycles"))
+    first = (F.col("vat_date") <= dt.date(2025, 6, 30)) & (F.col("bill_seq") % 4 != 0)
+    early = tables.replace(invoices=tables["invoices"].filter(first))
+    for given, when in ((early, (2025, 7, 15)), (tables, (2026, 1, 15)), (tables, (2026, 2, 15))):
+        runs.run_extraction(given, store.root, Q.OPTS.with_(run_ts=dt.datetime(*when)))
+    headers = store.headers()
     counts = {r.group_id: r.n for r in headers.groupBy("group_id").agg(F.sum("invoice_count").alias("n")).collect()}
     at_once = Q.discover_batches(spark, source).agg(F.sum("invoice_count")).first()[0]
     assert set(counts) == {109, 110}  # the third run finds nothing new
@@ -132,7 +138,9 @@ def batch_key(row):
 
 
 def test_only_failed_batches_are_redone(spark, source):
-    rows = Q.rerun_failed_batches(spark, source).collect()
+    tables, target = Q.tables_of(spark, source), fresh_dir(spark, "test-failed")
+    runs.run_extraction(tables, target, Q.OPTS)
+    rows = runs.rerun_failed_batches(tables, target, 109, Q.OPTS).collect()
     replaced = sorted((batch_key(r) for r in rows if r.status == "INVALID"), key=str)
     assert replaced and replaced == sorted((batch_key(r) for r in rows if r.group_id == 110), key=str)
     assert len({batch_key(r) for r in rows}) == sum(r.status != "INVALID" for r in rows)
