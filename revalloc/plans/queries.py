@@ -343,14 +343,11 @@ def invoice_register(spark, source):
 
 
 def revenue_completeness(spark, source):
-    """A run, then every bill line's outcome: published, or the reason why not."""
-    tables = tables_of(spark, source)
-    target = fresh_dir(spark, "traced")
-    group = B.next_group_id(tables["invoices"]).first()["group_id"]
-    headers = runs.run_extraction(tables, target, OPTS.with_(new_group=group))
-    invoices = AuditStore(spark, target).current_invoices(tables["invoices"])
-    fates = completeness.bill_fates(invoices, tables["bills"], tables.small("companies"), headers, OPTS)
-    return completeness.revenue_completeness(tables["bill_lines"], fates, tables.small("revenue_codes"), group, OPTS)
+    """Every bill line's outcome after a run: published, or the reason why not."""
+    x = extraction(spark, source)
+    t, invoices = x.tables, B.stamp_invoices(x.invoices, OPTS, x.new_group)
+    fates = completeness.bill_fates(invoices, t["bills"], t.small("companies"), x.headers, OPTS)
+    return completeness.revenue_completeness(t["bill_lines"], fates, t.small("revenue_codes"), x.new_group, OPTS)
 
 
 def restate_account_moves(spark, source):
