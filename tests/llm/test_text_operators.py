@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -86,6 +87,14 @@ def test_passages_of_over_50_words_are_cut_however_short(spark, texts, monkeypat
     assert all(r.n_chars == (-1 if r.text == made_up[i] else len(r.text)) for i, r in found.items())
 
 
+def test_wordings_are_compared_as_sorted_suffixes():
+    # Made-up words; the first two contexts share three words before the anchor "x y" and two after it.
+    contexts = ["a b c x y d e f", "q b c x y d e g", "q  b c x y z", "b c x ye d e f"]
+    rows = pd.DataFrame({"cell": 1, "gram": 7, "whole": range(4), "before": [3, 3, 3, 2], "context": [c.encode() for c in contexts]})
+    found = repeats.compare_wordings(rows, 5, 2)
+    assert found[["whole", "start", "end"]].to_numpy().tolist() == [[0, 2, 13], [1, 2, 13]]
+
+
 def test_simhash_groups_equal_all_pairs_compared(docs, texts):
     prints = [simhash.fingerprint(simhash.shingle_hashes(t)) for t in texts]
     group = list(range(len(texts)))
