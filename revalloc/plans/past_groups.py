@@ -33,7 +33,7 @@ class GroupedExtraction(Extraction):
 
     @cached_property
     def tags(self) -> DataFrame:
-        return B.invoice_tags(self.invoices, self.tables["bills"], self.small("companies"), self.opts, all_groups=True)
+        return self.cut(B.invoice_tags(self.invoices, self.tables["bills"], self.small("companies"), self.opts, all_groups=True))
 
     @cached_property
     def numbered(self) -> DataFrame:

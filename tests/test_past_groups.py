@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from revalloc.operators import batching, reports
+from revalloc.operators import batching
 from revalloc.plans import exports, past_groups, runs
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
@@ -137,5 +137,12 @@ def test_a_very_long_bill_is_joined_in_pieces(spark):
     found = [sorted(map(str, batching.batch_lines(t["bill_lines"], t["invoices"], t["bills"], t["companies"], OPTS, most).collect()))
              for most in (100, 10**6)]
     assert found[0] == found[1] and len(found[0]) == len(rows["bill_lines"]) + 4
-    pieces = batching._in_pieces(t["bill_lines"], t["bills"], 100).groupBy("account_num", "bill_seq", "piece").count()
+    pieces = batching.in_pieces(t["bill_lines"], t["bills"], 100).groupBy("account_num", "bill_seq", "piece").count()
     assert max(r["count"] for r in pieces.collect()) < 400
+
+
+def test_lines_of_other_bills_are_left_out_before_the_join(spark):
+    lines = spark.range(2000).selectExpr("concat('A', id) account_num", "1L bill_seq", "'1' code_text", "id amount")
+    kept = {r.amount for r in batching.marked_lines(lines, lines.filter("amount < 100")).collect()}
+    assert set(range(100)) <= kept and len(kept) < 300
+    assert batching.marked_lines(lines, lines.limit(0)).isEmpty()
