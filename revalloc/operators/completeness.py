@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revalloc.functions.codes import numeric_code
 from revalloc.functions.regions import bill_class
+from revalloc.operators import batching as B
 from revalloc.operators.batching import BILL_KEY
 from revalloc.settings import RunOptions
 
@@ -39,13 +40,13 @@ def revenue_completeness(bill_lines: DataFrame, fates: DataFrame, revenue_codes:
 
     Every line counts once, under the first outcome that applies to it. ``published_amount`` is what
     the lines add to the totals of successful headers, in which repeated invoices count again. Lines
-    are summed per bill and code before they meet the invoices, so a very long bill stays small.
+    are shuffled once, to meet the invoices of their bills, very long bills in several pieces.
     """
     regular = F.coalesce(F.col("feed_id") == opts.regular_feed, F.lit(False))
-    sums = bill_lines.groupBy(*BILL_KEY, regular.alias("regular"), F.when(regular, F.col("code_text")).alias("code_text")).agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    lines = bill_lines.select(F.when(regular, F.col("code_text")).alias("code_text"), *BILL_KEY, regular.alias("regular"),
+                              F.coalesce("amount", F.lit(0)).alias("amount"))
     codes = revenue_codes.select("code_id", F.lit(True).alias("known_code")).distinct()
-    traced = sums.join(fates, BILL_KEY, "left").withColumn("code_id", numeric_code(F.col("code_text"))).join(codes, "code_id", "left")
+    traced = B.in_pieces(lines, fates, how="left").withColumn("code_id", numeric_code(F.col("code_text"))).join(codes, "code_id", "left")
     outcome = (
         F.when(~F.col("regular"), "OTHER_FEED")
         .when(F.col("copies").isNull(), "NO_INVOICE")
@@ -61,5 +62,5 @@ def revenue_completeness(bill_lines: DataFrame, fates: DataFrame, revenue_codes:
     )
     counted = F.when(F.col("outcome") == "PUBLISHED", F.col("amount") * F.col("copies") * F.col("bill_rows") * F.col("headers")).otherwise(0)
     return traced.withColumn("outcome", outcome).groupBy("company_name", "vat_date", "outcome").agg(
-        F.sum("lines").alias("lines"), F.sum("amount").cast("long").alias("amount"),
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("long").alias("amount"),
         F.sum(counted).cast("long").alias("published_amount"))
