@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from revalloc.operators import batching
+from revalloc.operators import batching, reports
 from revalloc.plans import exports, past_groups, runs
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
@@ -146,3 +146,12 @@ def test_lines_of_other_bills_are_left_out_before_the_join(spark):
     kept = {r.amount for r in batching.marked_lines(lines, lines.filter("amount < 100")).collect()}
     assert set(range(100)) <= kept and len(kept) < 300
     assert batching.marked_lines(lines, lines.limit(0)).isEmpty()
+
+
+def test_orphans_of_a_very_long_bill_are_counted_once(spark):
+    rows = base_rows()
+    rows["bill_lines"] += [("Z9", 1, -1, "1", 2)] * 300
+    t = make_tables(spark, rows)
+    for most in (100, 10**6):
+        found = reports.orphan_bill_lines(t["bill_lines"], t["invoices"], t["bills"], most).filter("account_num = 'Z9'").collect()
+        assert [tuple(r) for r in found] == [("Z9", 1, "NEITHER", 300, 600)]
