@@ -31,9 +31,8 @@ class GroupedExtraction(Extraction):
         kind = F.col("invoice_type")
         return self.tables["invoices"].filter((F.col("group_id") > 0) & (kind.isNull() | (kind == self.opts.invoice_type)))
 
-    @cached_property
-    def tags(self) -> DataFrame:
-        return self.cut(B.invoice_tags(self.invoices, self.tables["bills"], self.small("companies"), self.opts, all_groups=True))
+    def invoice_tags(self) -> DataFrame:
+        return B.invoice_tags(self.invoices, self.tables["bills"], self.small("companies"), self.opts, all_groups=True)
 
     @cached_property
     def numbered(self) -> DataFrame:

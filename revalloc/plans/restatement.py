@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,32 @@ from revalloc.sources.billing import BillingTables
 from revalloc.sources.schemas import BATCH_KEY
 
 
-class DatedAreas(Extraction):
+class ByAccount(Extraction):
+    """An extraction that keeps line sums by account, so that accounts can be placed in more than one way."""
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return self.cut(self.invoice_tags())
+
+    @cached_property
+    def account_sums(self) -> DataFrame:
+        """Line sums per batch, code text and account, written once.
+
+        Only code texts that the account-region totals need are split by account.
+        """
+        texts = V.account_region_texts(self.small("revenue_criteria")).withColumn("_regional", F.lit(True))
+        lines = self.dated_code_lines.join(texts, "code_text", "left")
+        return materialize(lines.groupBy(
+            *BATCH_KEY, "code_text",
+            F.when(F.col("_regional"), F.col("account_num")).alias("account_num"),
+        ).agg(*[F.sum(c).alias(c) for c in V.LINE_SUMS]))
+
+    @cached_property
+    def region_sums(self) -> DataFrame:
+        return V.by_source_region(self.account_sums, self.tables["accounts"])
+
+
+class DatedAreas(ByAccount):
     """The extraction ``usual`` again, with accounts placed by their area on each batch's VAT date.
 
     What does not depend on areas is taken over, so that the bill lines are read only once.
@@ -21,14 +48,15 @@ class DatedAreas(Extraction):
 
     SHARED = ("new_group", "batches", "open_headers", "account_sums", "text_totals", "code_totals", "_classified")
 
-    def __init__(self, usual: Extraction, account_areas: DataFrame):
+    def __init__(self, usual: ByAccount, account_areas: DataFrame):
         super().__init__(usual.tables, usual.opts, usual.history, usual.park)
         self.account_areas = account_areas
         for name in self.SHARED:
             setattr(self, name, getattr(usual, name))
 
-    def placed(self, account_sums: DataFrame) -> DataFrame:
-        return V.by_source_region(account_sums, self.tables["accounts"], self.account_areas)
+    @cached_property
+    def region_sums(self) -> DataFrame:
+        return V.by_source_region(self.account_sums, self.tables["accounts"], self.account_areas)
 
 
 def restate_account_moves(tables: BillingTables, account_areas: DataFrame, opts: RunOptions) -> DataFrame:
@@ -36,8 +64,7 @@ def restate_account_moves(tables: BillingTables, account_areas: DataFrame, opts:
 
     A balance is NULL where that run has no such cell, and then counts as 0 in the change.
     """
-    usual = Extraction(tables, opts)
-    usual.account_sums = materialize(usual.account_sums)
+    usual = ByAccount(tables, opts)
     none = F.lit(None).cast("long")
 
     def cells(run: Extraction, old, new) -> DataFrame:

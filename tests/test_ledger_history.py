@@ -130,6 +130,29 @@ def test_restated_ledger_equals_a_run_with_the_area_of_the_day(spark):
     assert sum(r.change for r in cells) == 0 and any(r.change for r in cells)
 
 
+def test_lines_with_their_bill_s_region_sum_up_like_sums_by_account(spark):
+    rows = base_rows()
+    rows["accounts"] = [("A1", "N1"), ("A2", None)]  # A3 has no attributes
+    x = Extraction(make_tables(spark, rows), OPTS)
+    found = sorted(x.region_sums.collect(), key=str)
+    by_account = restatement.ByAccount(x.tables, OPTS).region_sums.select(*x.region_sums.columns)
+    assert found == sorted(by_account.collect(), key=str)
+    assert {(r.source_region, r.located) for r in found} == {("N1", True), (None, True), (None, False)}
+    # Few rows reach the shuffle of sums: their keys hold no account.
+    assert "account_num" not in x.region_sums.columns and "source_region" in x.tags.columns
+
+
+@pytest.mark.parametrize("piece_lines", [2, 1000])
+def test_tags_found_by_hash_give_the_same_lines(spark, monkeypatch, piece_lines):
+    tables = make_tables(spark)
+    tags = batching.invoice_tags(tables["invoices"], tables["bills"], tables["companies"], OPTS)
+    sorted_join = batching.bill_code_lines(tables["bill_lines"], tags, OPTS, piece_lines).collect()
+    monkeypatch.setattr(batching, "FEW_TAGS", 0)
+    hashed = batching.bill_code_lines(tables["bill_lines"], tags, OPTS, piece_lines)
+    assert "ShuffledHashJoin" in hashed._jdf.queryExecution().toString()
+    assert sorted(hashed.collect(), key=str) == sorted(sorted_join, key=str) != []
+
+
 # ---------------------------------------------------------------- every line's fate
 
 def test_every_line_has_the_first_outcome_that_applies(spark):
