@@ -69,6 +69,27 @@ def test_invoices_sent_again_unchanged_do_nothing(spark, rows):
     assert sorted(after, key=str) == sorted(first, key=str)
 
 
+def test_invoices_of_redone_batches_are_found_once(spark, monkeypatch):
+    """Every step of a limited run reads them from where they were written, without joining them again."""
+    given = []
+
+    class Planned(Exception):
+        pass
+
+    def extraction(tables, *args, **options):
+        given.append(tables)
+        if len(given) == 2:
+            raise Planned
+        return Extraction(tables, *args, **options)
+
+    monkeypatch.setattr(runs, "Extraction", extraction)
+    january = spark.createDataFrame([(2, "PERIODIC", VAT)], "company_id int, bill_class string, vat_date date")
+    with pytest.raises(Planned):
+        runs.run_extraction(make_tables(spark), fresh_dir(spark, "limited"), OPTS, only=january)
+    chosen = given[1]["invoices"]
+    assert chosen.count() > 0 and "Join" not in chosen._jdf.queryExecution().optimizedPlan().toString()
+
+
 # ---------------------------------------------------------------- journal
 
 def entries(store):
