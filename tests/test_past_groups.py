@@ -1,6 +1,7 @@
 """Past groups, late lines, the invoice register and exports, on a small made-up billing world."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -148,6 +149,14 @@ def test_lines_of_other_bills_are_left_out_before_the_join(spark):
     assert batching.marked_lines(lines, lines.limit(0)).isEmpty()
 
 
+def test_bills_go_to_tasks_of_bounded_size(spark, monkeypatch):
+    t = make_tables(spark, dict(base_rows(), bills=[(f"A{i}", 1, 1) for i in range(90)]))
+    monkeypatch.setattr(batching, "TASK_BILLS", 10)
+    tags = batching.invoice_tags(t["invoices"], t["bills"], t["companies"], OPTS)
+    assert tags.count() == 3
+    assert re.search(r"hashpartitioning\(account_num#\d+, bill_seq#\d+L?, 9\)", tags._jdf.queryExecution().toString())
+
+
 def test_orphans_of_a_very_long_bill_are_counted_once(spark):
     rows = base_rows()
     rows["bill_lines"] += [("Z9", 1, -1, "1", 2)] * 300
