@@ -157,6 +157,14 @@ def test_bills_go_to_tasks_of_bounded_size(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(account_num#\d+, bill_seq#\d+L?, 9\)", tags._jdf.queryExecution().toString())
 
 
+def test_bills_of_few_invoices_are_found_before_the_join(spark):
+    bills = spark.range(2000).selectExpr("concat('A', id) account_num", "1L bill_seq", "int(id) bill_type_id")
+    found = {r.bill_type_id for r in batching.bills_of(bills.filter("bill_type_id < 100"), bills).collect()}
+    assert set(range(100)) <= found and len(found) < 300
+    assert batching.bills_of(bills.limit(0), bills).isEmpty()
+    assert batching.bills_of(bills.filter("bill_type_id < 1000"), bills).count() == 2000
+
+
 def test_orphans_of_a_very_long_bill_are_counted_once(spark):
     rows = base_rows()
     rows["bill_lines"] += [("Z9", 1, -1, "1", 2)] * 300
