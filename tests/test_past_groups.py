@@ -165,6 +165,22 @@ def test_bills_of_few_invoices_are_found_before_the_join(spark):
     assert batching.bills_of(bills.filter("bill_type_id < 1000"), bills).count() == 2000
 
 
+def test_only_invoices_of_redone_companies_and_days_meet_their_bills(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(batching, "bills_of", lambda invoices, bills: met.append(invoices) or bills)
+    rows = base_rows()
+    later = VAT + dt.timedelta(days=29)
+    rows["invoices"] += [("A1", 2, later, "CO_2", "IN", 0), ("A1", 3, VAT, "CO_3", "IN", 0), ("A1", 4, None, "CO_2", "IN", 0),
+                         ("A1", 5, VAT, "CO_2", "IN", 7), ("A1", 6, VAT, "CO_2", "IN", 0)]
+    rows["bills"] += [("A1", n, 1) for n in (2, 3, 4, 5)] + [("A1", 6, 4)]
+    t = make_tables(spark, rows)
+    headers = spark.createDataFrame([(2, "PERIODIC", VAT), (2, "PERIODIC", None)], "company_id int, bill_class string, vat_date date")
+    chosen = batching.invoices_of_batches(t["invoices"], t["bills"], t["companies"], headers, OPTS)
+    assert chosen.columns == t["invoices"].columns
+    assert sorted((r.account_num, r.bill_seq) for r in chosen.collect()) == [("A1", 1), ("A1", 4), ("A2", 1), ("A3", 1)]
+    assert met[0].count() == 5
+
+
 def test_orphans_of_a_very_long_bill_are_counted_once(spark):
     rows = base_rows()
     rows["bill_lines"] += [("Z9", 1, -1, "1", 2)] * 300
