@@ -5,13 +5,14 @@ from collections import Counter
 
 import pytest
 
-from revalloc.operators import batching, completeness
+from revalloc.operators import batching, completeness, revenue
 from revalloc.operators.revenue import by_source_region
 from revalloc.plans import journal, restatement, runs
 from revalloc.plans.exports import period_ledger
 from revalloc.plans.extraction import Extraction
 from revalloc.session import fresh_dir
 from revalloc.settings import RunOptions
+from revalloc.sources import audit_store
 from revalloc.sources.audit_store import AuditStore
 from revalloc.sources.schemas import INPUT_SCHEMAS
 
@@ -174,6 +175,24 @@ def test_tags_found_by_hash_give_the_same_lines(spark, monkeypatch, piece_lines)
     assert sorted(hashed.collect(), key=str) == sorted(sorted_join, key=str) != []
 
 
+def test_bills_accounts_and_moves_are_found_by_hash_where_they_are_many(spark, tmp_path, monkeypatch):
+    tables = make_tables(spark)
+    store = AuditStore(spark, str(tmp_path))
+    runs.run_extraction(tables, store.root, OPTS)
+
+    def results():
+        tags = batching.invoice_tags(tables["invoices"], tables["bills"], tables["companies"], OPTS)
+        return [tags, revenue.bill_regions(tags, tables["accounts"]), store.current_invoices(tables["invoices"])]
+
+    before = [sorted(df.collect(), key=str) for df in results()]
+    monkeypatch.setattr(batching, "FEW_TAGS", 0)
+    for module in (revenue, audit_store):
+        monkeypatch.setattr(module, "looked_up", lambda table: True)
+    for df, rows, joins in zip(results(), before, (1, 2, 1), strict=True):
+        assert df._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") >= joins
+        assert sorted(df.collect(), key=str) == rows != []
+
+
 # ---------------------------------------------------------------- every line's fate
 
 def test_every_line_has_the_first_outcome_that_applies(spark):
